@@ -20,6 +20,7 @@ from epipanel.operators.panel import location_day_panel, running_total
 from epipanel.operators.quality import count_rejects, repeated_keys
 from epipanel.plans import infection, listings, milestones, mortality, quality, risk, stringency
 from epipanel.plans import density, vaccination
+from epipanel.plans.sql import PANEL_SQL
 from epipanel.sources.publish import replace_view, view_row_counts, write_extracts
 from epipanel.sources.staging import insert_by_position, reset_table
 from epipanel.sources.storage import new_run_dir
@@ -336,3 +337,20 @@ def refresh_all_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     for o in [*outputs[1:], views, staged, exported]:
         out = out.unionByName(o)
     return out
+
+
+# Reference SQL for the stored outputs, read back.
+LOCATION_DAY_PANEL_SQL = f"""
+SELECT *, CAST(sum(new_vaccinations) OVER (PARTITION BY location ORDER BY date
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_doses
+FROM ({PANEL_SQL}) p"""
+
+STAGED_DOSE_COVERAGE_SQL = f"""
+WITH s AS (
+  SELECT location, CAST(CAST(date AS DATE) AS TIMESTAMP) AS date,
+         CAST(population AS DECIMAL(18, 0)) AS population,
+         CAST(new_vaccinations AS DECIMAL(18, 0)) AS new_vaccinations,
+         CAST(sum(new_vaccinations) OVER (PARTITION BY location ORDER BY date
+              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18, 0)) AS running_doses
+  FROM ({PANEL_SQL}) p WHERE continent IS NULL)
+SELECT *, CAST(running_doses / NULLIF(population, 0) * 100 AS DOUBLE) AS coverage_pct FROM s"""
