@@ -7,7 +7,8 @@ empty, or junk (``'n/a'``, ``'12.5'``, ``'1,204'``). The rule used everywhere:
 * trim blanks; empty text is NULL;
 * an optionally signed run of digits, optionally followed by a point and only
   zeros, is that integer;
-* any other text is NULL in the typed value and is a *reject*.
+* any other text, or a whole number beyond 64 bits, is NULL in the typed
+  value and is a *reject*, so no value is lost without a record.
 
 The Spark expressions stay inside whole-stage code generation; no Python runs
 per row.
@@ -37,9 +38,9 @@ def parse_count(c: str | Column) -> Column:
 
 
 def count_is_rejected(c: str | Column) -> Column:
-    """True for text that is neither blank nor a whole number; NULL stays NULL."""
-    t = F.trim(_col(c))
-    return (t != F.lit("")) & ~t.rlike(WHOLE_NUMBER_PATTERN)
+    """True for non-blank text that does not type to a 64-bit integer: text
+    that is not a whole number, or one too large to hold. NULL stays NULL."""
+    return (F.trim(_col(c)) != F.lit("")) & parse_count(c).isNull()
 
 
 def count_sql(column: str) -> str:
