@@ -2,7 +2,7 @@
 
 from epipanel.operators.fitting import least_squares_one, least_squares_two, pearson
 from epipanel.operators.milestones import first_event_dates
-from epipanel.operators.panel import location_day_panel, running_total
+from epipanel.operators.panel import location_day_panel, panel_with_running_doses
 from epipanel.operators.quality import count_rejects, repeated_keys
 from epipanel.operators.ranking import with_average_rank
 
@@ -12,8 +12,8 @@ __all__ = [
     "least_squares_one",
     "least_squares_two",
     "location_day_panel",
+    "panel_with_running_doses",
     "pearson",
     "repeated_keys",
-    "running_total",
     "with_average_rank",
 ]

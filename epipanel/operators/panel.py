@@ -43,22 +43,35 @@ def location_day_panel(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return d.join(v, KEY, "inner")
 
 
-def running_total(value: str, partition: str = "location", order: str = "date") -> Column:
-    """Sum of ``value`` over rows of the same ``partition`` ordered no later.
+def panel_with_running_doses(
+    deaths: DataFrame, vaccinations: DataFrame, where: Column | None = None
+) -> DataFrame:
+    """Panel rows (optionally only those whose death-report side meets ``where``)
+    plus ``running_doses``: the sum of new_vaccinations over the kept panel rows
+    of the same location dated no later. Equal dates share one total; NULLs are
+    skipped, so the total is NULL until the first dose.
 
-    A RANGE frame: rows with equal ``order`` share one total. NULLs are skipped,
-    so the total is NULL until the first non-NULL value. Each window partition
-    is one location's daily series, so it stays small however many locations
-    the data holds.
+    The window never runs over the joined rows. Over the panel's pairs, one
+    location-day's doses sum to (death rows that day) x (dose sum that day), so
+    each table is first reduced to one row per location-day, with partial
+    aggregation before its shuffle; the two reductions are joined on the same
+    partitioning, and the running sum is a window over those per-day rows. A
+    window partition is therefore bounded by the calendar however many rows one
+    location holds, and only narrow per-day rows move. The totals join back to
+    the pairs on (location, date), an equi-join whose hot keys adaptive
+    execution can split. ``where`` may only use death-report columns.
     """
+    d = deaths if where is None else deaths.where(where)
+    pairs = location_day_panel(d, vaccinations)
+    death_days = d.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_death_rows"))
+    dose_days = vaccinations.groupBy(*KEY).agg(F.sum("new_vaccinations").alias("_dose_sum"))
+    per_day = death_days.join(dose_days, KEY, "inner").select(
+        *KEY, (F.col("_death_rows") * F.col("_dose_sum")).alias("_day_doses")
+    )
     w = (
-        Window.partitionBy(partition)
-        .orderBy(order)
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.partitionBy("location")
+        .orderBy("date")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return F.sum(value).over(w)
-
-
-def with_running_doses(panel: DataFrame) -> DataFrame:
-    """Adds running_doses, the cumulative new_vaccinations per location."""
-    return panel.withColumn("running_doses", running_total("new_vaccinations"))
+    totals = per_day.select(*KEY, F.sum("_day_doses").over(w).alias("running_doses"))
+    return pairs.join(totals, KEY, "inner")

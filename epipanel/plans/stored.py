@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epipanel.functions.measures import is_aggregate, is_country, is_exactly_world
-from epipanel.operators.panel import location_day_panel, running_total
+from epipanel.operators.panel import location_day_panel, panel_with_running_doses
 from epipanel.operators.quality import count_rejects, repeated_keys
 from epipanel.plans import infection, listings, milestones, mortality, quality, risk, stringency
 from epipanel.plans import density, vaccination
@@ -85,13 +85,6 @@ def ingest_vaccination_reports(spark: SparkSession, tables_dir: str) -> DataFram
 PANEL_VIEW = "location_day_panel"
 
 
-def panel_with_running_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """The typed panel, all scopes, with cumulative doses per location."""
-    return location_day_panel(deaths, vaccinations).withColumn(
-        "running_doses", running_total("new_vaccinations")
-    )
-
-
 def store_panel(spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame) -> str:
     """Write the panel; the window's output is already clustered by location and
     date, so the files carry tight per-location statistics for later filters."""
@@ -128,16 +121,12 @@ def stage_dose_coverage(spark: SparkSession, deaths: DataFrame, vaccinations: Da
     up to 16 places; NULL for a NULL or zero population.
     """
     reset_table(spark, STAGING_TABLE, STAGING_SCHEMA, STAGING_TABLE)
-    rows = (
-        location_day_panel(deaths, vaccinations)
-        .where(is_aggregate())
-        .select(
-            "location",
-            F.col("date").cast("date").cast("timestamp_ntz").alias("date"),
-            "population",
-            "new_vaccinations",
-            running_total("new_vaccinations").alias("running_doses"),
-        )
+    rows = panel_with_running_doses(deaths, vaccinations, is_aggregate()).select(
+        "location",
+        F.col("date").cast("date").cast("timestamp_ntz").alias("date"),
+        "population",
+        "new_vaccinations",
+        "running_doses",
     )
     insert_by_position(rows, STAGING_TABLE, STAGING_SCHEMA)
     stored = spark.table(STAGING_TABLE)
@@ -162,7 +151,7 @@ def dashboard_views(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
     region = milestones.region_rows()
     return {
         "replacingnullinfectionratespercountry": infection.peak_infection(deaths),
-        RUNNING_DOSES_VIEW: vaccination.running_doses_rows(panel, is_aggregate()),
+        RUNNING_DOSES_VIEW: vaccination.running_doses_rows(deaths, vaccinations, is_aggregate()),
         "firstcasetime": milestones.first_dates(deaths, region, "first_case_date", F.col("new_cases") >= 1),
         "firstdeathtime": milestones.first_dates(deaths, region, "first_death_date", F.col("new_deaths") >= 1),
         "firstvaccine": milestones.first_dates(
