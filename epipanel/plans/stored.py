@@ -10,6 +10,7 @@ files, not from a recomputation.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,11 +144,11 @@ def staged_dose_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 RUNNING_DOSES_VIEW = "percenatagepopulationvaccinated"
 
 
-def dashboard_views(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The reusable datasets dashboards read, by their published names, unsorted."""
-    deaths = typed_deaths(spark, tables_dir)
-    vaccinations = typed_vaccinations(spark, tables_dir)
-    panel = location_day_panel(deaths, vaccinations)
+def dashboard_views(deaths: DataFrame, vaccinations: DataFrame, panel: DataFrame) -> dict[str, DataFrame]:
+    """The reusable datasets dashboards read, by their published names, unsorted.
+
+    ``deaths`` and ``vaccinations`` are typed reports; ``panel`` is their
+    location-day panel (computed or stored)."""
     region = milestones.region_rows()
     return {
         "replacingnullinfectionratespercountry": infection.peak_infection(deaths),
@@ -165,8 +166,12 @@ def dashboard_views(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
 
 
 def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Drop and recreate every dashboard view; returns their names."""
-    views = dashboard_views(spark, tables_dir)
+    """Drop and recreate every dashboard view over the tables; returns their names."""
+    deaths, vaccinations = typed_deaths(spark, tables_dir), typed_vaccinations(spark, tables_dir)
+    return replace_views(spark, dashboard_views(deaths, vaccinations, location_day_panel(deaths, vaccinations)))
+
+
+def replace_views(spark: SparkSession, views: dict[str, DataFrame]) -> list[str]:
     for name, df in views.items():
         replace_view(spark, name, df)
     return list(views)
@@ -225,8 +230,19 @@ def export_dashboard_extracts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --------------------------------------------------------------------- refresh
 
-# Every analysis recomputed by a refresh, by name.
-ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+
+@dataclass(frozen=True)
+class Delivery:
+    """A delivery after typing: the stored typed tables and the stored panel."""
+
+    deaths: DataFrame
+    vaccinations: DataFrame
+    panel: DataFrame
+
+
+# Analyses over the report tables alone, recomputed from the delivery folder
+# (their text typing is a projection inside the scan).
+TABLE_ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "case_overview": listings.case_overview,
     "daily_fatality_rate": listings.daily_fatality_rate,
     "daily_infection_rate": listings.daily_infection_rate,
@@ -254,39 +270,53 @@ ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "milestone_lags": milestones.milestone_lags,
     "country_milestone_lags": milestones.country_milestone_lags,
     "mean_density": density.mean_density,
-    "density_vs_infection": density.density_vs_infection,
-    "density_vs_infection_derived": density.density_vs_infection_derived,
-    "infection_thresholds": density.infection_thresholds,
-    "density_infection_correlation": density.density_infection_correlation,
-    "most_stringent": stringency.most_stringent,
-    "least_stringent": stringency.least_stringent,
     "low_stringency_days": stringency.low_stringency_days,
     "high_stringency_days": stringency.high_stringency_days,
-    "high_stringency_cohort": stringency.high_stringency_cohort,
-    "low_stringency_cohort": stringency.low_stringency_cohort,
-    "stringency_band_summary": stringency.stringency_band_summary,
-    "stringency_comparison": stringency.stringency_comparison,
-    "stringency_comparison_corrected": stringency.stringency_comparison_corrected,
-    "stringency_infection_correlation": stringency.stringency_infection_correlation,
-    "stringency_death_regression": stringency.stringency_death_regression,
-    "cardio_risk_vs_rollout": risk.cardio_risk_vs_rollout,
-    "cardio_rollout_correlation": risk.cardio_rollout_correlation,
-    "rollout_timing_regression": risk.rollout_timing_regression,
     "reporting_locations_per_day": quality.reporting_locations_per_day,
     "location_register_check": quality.location_register_check,
 }
 
+# Analyses of the location-day panel, read from the stored panel so that the
+# join of the two fact tables runs once per refresh.
+PANEL_ANALYSES: dict[str, Callable[[Delivery], DataFrame]] = {
+    "density_vs_infection": lambda d: density.density_classes(d.panel),
+    "density_vs_infection_derived": lambda d: density.derived_density_classes(d.panel, d.vaccinations),
+    "infection_thresholds": lambda d: density.derived_thresholds(d.deaths, d.vaccinations, d.panel),
+    "density_infection_correlation": lambda d: density.density_infection_r(d.panel),
+    "most_stringent": lambda d: stringency.top_stringency(d.panel, highest=True),
+    "least_stringent": lambda d: stringency.top_stringency(d.panel, highest=False),
+    "high_stringency_cohort": lambda d: stringency.cohort(d.panel, high=True),
+    "low_stringency_cohort": lambda d: stringency.cohort(d.panel, high=False),
+    "stringency_band_summary": lambda d: stringency.band_summary(d.panel),
+    "stringency_comparison": lambda d: stringency.compare_cohorts(d.panel),
+    "stringency_comparison_corrected": lambda d: stringency.compare_cohorts(d.panel, correct_labels=True),
+    "stringency_infection_correlation": lambda d: stringency.stringency_infection_r(d.panel),
+    "stringency_death_regression": lambda d: stringency.stringency_death_fit(d.panel),
+    "cardio_risk_vs_rollout": lambda d: risk.cardio_risk_classes(d.panel, d.vaccinations),
+    "cardio_rollout_correlation": lambda d: risk.cardio_rollout_rho(d.panel),
+    "rollout_timing_regression": lambda d: risk.rollout_timing_fit(d.panel),
+}
+
+
+def _count(df: DataFrame, step: str, name: str, path: str | None) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(step).alias("step"), F.lit(name).alias("name"), F.lit(path).cast("string").alias("path"), "n_rows"
+    )
+
 
 def refresh_all_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole analysis on a new delivery under ``tables_dir``.
 
     1. type and check both report tables (typed rows, rejects, repeated keys);
-    2. store the location-day panel from the stored typed tables;
-    3. recompute every analysis and store each result;
+    2. store the location-day panel from the stored typed tables, once;
+    3. recompute every analysis and store each result, the panel analyses
+       reading the stored panel;
     4. republish the dashboard views, restage dose coverage, export extracts.
 
-    Returns one row per stored output: step, name, path (NULL for views) and
-    the number of rows read back.
+    Each stored output is read back from its files, so later steps start from
+    written data and an executor lost late in the run costs only its own step.
+    Returns one row per output: step, name, path (NULL for views and the
+    staging table) and the number of rows read back.
     """
     deaths_paths = ingest(spark, read_death_reports(spark, tables_dir), DEATH_REPORTS,
                           DEATH_COUNT_COLUMNS, typed_death_reports)
@@ -297,33 +327,27 @@ def refresh_all_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored: list[tuple[str, str, str]] = [
         ("ingest", f"{DEATH_REPORTS}_{part}", path) for part, path in deaths_paths.items()
     ] + [("ingest", f"{VACCINATION_REPORTS}_{part}", path) for part, path in vacc_paths.items()]
-    stored.append(("panel", PANEL_VIEW, store_panel(spark, deaths, vaccinations)))
+    panel_path = store_panel(spark, deaths, vaccinations)
+    stored.append(("panel", PANEL_VIEW, panel_path))
+    delivery = Delivery(deaths, vaccinations, spark.read.parquet(panel_path))
 
     run = new_run_dir(spark, "analyses")
-    for name, job in ANALYSES.items():
+    results = {name: job(spark, tables_dir) for name, job in TABLE_ANALYSES.items()}
+    results.update({name: analysis(delivery) for name, analysis in PANEL_ANALYSES.items()})
+    for name, df in results.items():
         path = f"{run}/{name}"
-        job(spark, tables_dir).write.parquet(path)
+        df.write.parquet(path)
         stored.append(("analysis", name, path))
 
-    outputs = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(step).alias("step"), F.lit(name).alias("name"), F.lit(path).alias("path"), "n_rows"
-        )
-        for step, name, path in stored
-    ]
-    views = view_row_counts(spark, register_views(spark, tables_dir)).select(
-        F.lit("view").alias("step"), F.col("view_name").alias("name"),
-        F.lit(None).cast("string").alias("path"), "n_rows",
-    )
-    staged = stage_dose_coverage(spark, deaths, vaccinations).agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit("staging").alias("step"), F.lit(STAGING_TABLE).alias("name"),
-        F.lit(None).cast("string").alias("path"), "n_rows",
-    )
+    outputs = [_count(spark.read.parquet(path), step, name, path) for step, name, path in stored]
+    views = replace_views(spark, dashboard_views(delivery.deaths, delivery.vaccinations, delivery.panel))
+    outputs += [_count(spark.table(v), "view", v, None) for v in views]
+    outputs.append(_count(stage_dose_coverage(spark, deaths, vaccinations), "staging", STAGING_TABLE, None))
     exported = export_extracts(spark, dashboard_extracts(spark, tables_dir)).select(
         F.lit("export").alias("step"), F.col("extract").alias("name"), "path", "n_rows"
     )
-    out = outputs[0]
-    for o in [*outputs[1:], views, staged, exported]:
+    out = exported
+    for o in outputs:
         out = out.unionByName(o)
     return out
 

@@ -53,16 +53,22 @@ def stringency_ranking(panel_rows: DataFrame) -> DataFrame:
     )
 
 
+def top_stringency(panel_rows: DataFrame, highest: bool = True, k: int = TOP_K) -> DataFrame:
+    """The k countries with the highest (or lowest) peak stringency, ties by
+    location. The limit directly follows the sort, so Spark keeps only k rows
+    per task (TakeOrderedAndProject) instead of sorting everything."""
+    peak = F.desc("peak_stringency") if highest else F.asc("peak_stringency")
+    return stringency_ranking(panel_rows).orderBy(peak, F.asc("location")).limit(k)
+
+
 def most_stringent(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """The k countries with the highest peak stringency (ties by location)."""
-    ranked = stringency_ranking(_panel(spark, tables_dir))
-    return ranked.orderBy(F.desc("peak_stringency"), F.asc("location")).limit(k)
+    return top_stringency(_panel(spark, tables_dir), highest=True, k=k)
 
 
 def least_stringent(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """The k countries whose peak stringency is lowest (ties by location)."""
-    ranked = stringency_ranking(_panel(spark, tables_dir))
-    return ranked.orderBy(F.asc("peak_stringency"), F.asc("location")).limit(k)
+    return top_stringency(_panel(spark, tables_dir), highest=False, k=k)
 
 
 def stringency_day_count(vaccinations: DataFrame, high: bool) -> DataFrame:
@@ -145,11 +151,10 @@ def stringency_comparison_corrected(spark: SparkSession, tables_dir: str) -> Dat
     return compare_cohorts(_panel(spark, tables_dir), correct_labels=True)
 
 
-def stringency_infection_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stringency_infection_r(panel_rows: DataFrame) -> DataFrame:
     """Pearson correlation of peak stringency and infected share across countries."""
     per_location = (
-        _panel(spark, tables_dir)
-        .where(is_country())
+        panel_rows.where(is_country())
         .groupBy("location")
         .agg(
             F.max("stringency_index").alias("s"),
@@ -159,18 +164,25 @@ def stringency_infection_correlation(spark: SparkSession, tables_dir: str) -> Da
     return pearson(per_location, "s", "p", "n_locations", "pearson_r")
 
 
-def stringency_death_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stringency_infection_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stringency_infection_r(_panel(spark, tables_dir))
+
+
+def stringency_death_fit(panel_rows: DataFrame) -> DataFrame:
     """Straight-line fit of deaths per head on peak stringency, all countries."""
     # The fit uses the unrounded ratio, not the one rounded for the top-k lists.
     per_location = (
-        _panel(spark, tables_dir)
-        .where(complete_country_days() & (F.col("new_cases") >= 1))
+        panel_rows.where(complete_country_days() & (F.col("new_cases") >= 1))
         .groupBy("location")
         .agg(F.max("stringency_index").alias("x"), _death_ratio().alias("y"))
     )
     return least_squares_one(per_location, "x", "y")
 
 
+def stringency_death_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stringency_death_fit(_panel(spark, tables_dir))
+
+
 _COMPLETE_SQL = """continent IS NOT NULL AND stringency_index IS NOT NULL
   AND total_deaths IS NOT NULL AND population IS NOT NULL"""
 
