@@ -63,7 +63,13 @@ def panel_with_running_doses(
     """
     d = deaths if where is None else deaths.where(where)
     pairs = location_day_panel(d, vaccinations)
-    death_days = d.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_death_rows"))
+    return pairs.join(running_dose_totals(d, vaccinations), KEY, "inner")
+
+
+def running_dose_totals(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """One row per panel location-day with the running dose total of
+    ``panel_with_running_doses``: (location, date, running_doses)."""
+    death_days = deaths.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_death_rows"))
     dose_days = vaccinations.groupBy(*KEY).agg(F.sum("new_vaccinations").alias("_dose_sum"))
     per_day = death_days.join(dose_days, KEY, "inner").select(
         *KEY, (F.col("_death_rows") * F.col("_dose_sum")).alias("_day_doses")
@@ -73,5 +79,4 @@ def panel_with_running_doses(
         .orderBy("date")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    totals = per_day.select(*KEY, F.sum("_day_doses").over(w).alias("running_doses"))
-    return pairs.join(totals, KEY, "inner")
+    return per_day.select(*KEY, F.sum("_day_doses").over(w).alias("running_doses"))

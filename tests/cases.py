@@ -10,6 +10,7 @@ from epipanel.plans import (
     risk,
     stored,
     stringency,
+    trends,
     vaccination,
 )
 from epipanel.plans.sql import TYPED_DEATHS_SQL, TYPED_VACCINATIONS_SQL
@@ -89,6 +90,9 @@ WITH_SQL = {
     "rejected_counts": (quality.rejected_counts, quality.REJECTED_COUNTS_SQL),
     "duplicate_report_keys": (quality.duplicate_report_keys, quality.DUPLICATE_REPORT_KEYS_SQL),
     "location_register_check": (quality.location_register_check, quality.LOCATION_REGISTER_CHECK_SQL),
+    "people_vaccinated_share": (trends.people_vaccinated_share, trends.PEOPLE_VACCINATED_SHARE_SQL),
+    "aggregate_consistency": (trends.aggregate_consistency, trends.AGGREGATE_CONSISTENCY_SQL),
+    "register_population_drift": (trends.register_population_drift, trends.REGISTER_POPULATION_DRIFT_SQL),
     "ingest_death_reports": (stored.ingest_death_reports, TYPED_DEATHS_SQL),
     "ingest_vaccination_reports": (stored.ingest_vaccination_reports, TYPED_VACCINATIONS_SQL),
     "location_day_panel": (stored.build_location_day_panel, stored.LOCATION_DAY_PANEL_SQL),
