@@ -92,6 +92,7 @@ WITH_SQL = {
     "location_register_check": (quality.location_register_check, quality.LOCATION_REGISTER_CHECK_SQL),
     "people_vaccinated_share": (trends.people_vaccinated_share, trends.PEOPLE_VACCINATED_SHARE_SQL),
     "aggregate_consistency": (trends.aggregate_consistency, trends.AGGREGATE_CONSISTENCY_SQL),
+    "subnational_consistency": (trends.subnational_consistency, trends.SUBNATIONAL_CONSISTENCY_SQL),
     "register_population_drift": (trends.register_population_drift, trends.REGISTER_POPULATION_DRIFT_SQL),
     "ingest_death_reports": (stored.ingest_death_reports, TYPED_DEATHS_SQL),
     "ingest_vaccination_reports": (stored.ingest_vaccination_reports, TYPED_VACCINATIONS_SQL),
