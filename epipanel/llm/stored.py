@@ -1,0 +1,19 @@
+"""Intermediate tables of the corpus operators.
+
+A step whose result is read more than once, or that would otherwise carry a
+long lineage, is written as Parquet under the cluster's shared folder and read
+back. A lost executor then costs only its own tasks, and no step runs twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from epipanel.sources.storage import new_run_dir
+
+
+def stored(df: DataFrame, dataset: str) -> DataFrame:
+    """``df`` written once to a new folder of the shared storage and read back."""
+    path = new_run_dir(df.sparkSession, dataset)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
