@@ -12,12 +12,12 @@ import numpy as np
 _RANDOM = np.random.default_rng(7919)
 _BYTES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTES[65:91] = _BYTES[97:123]  # A-Z as a-z
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
@@ -25,7 +25,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 #: Powers of the base and of its inverse, for texts up to this many bytes.
 _READY = 1 << 18
-_UP, _DOWN = _powers(_BASE, _READY), _powers(pow(_BASE, -1, 2**64), _READY)
+_UP, _DOWN = powers(BASE, _READY), powers(pow(BASE, -1, 2**64), _READY)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     up, down = _UP, _DOWN
     if len(data) > _READY:
-        up, down = _powers(_BASE, len(data)), _powers(pow(_BASE, -1, 2**64), len(data))
+        up, down = powers(BASE, len(data)), powers(pow(BASE, -1, 2**64), len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts])
