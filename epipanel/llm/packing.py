@@ -248,12 +248,12 @@ def pack(
     return _pieces(ranked, plan_layout(counts, window), id_col, window)
 
 
-def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The whole ``documents`` table in sequences of 1,024 tokens.
-
-    The vocabulary is ``byte_bpe_50k.json`` in ``tokenizer_dir``, by default the
-    folder that the environment variable TOKENIZER_DIR names.
-    """
+def read_vocabulary(tokenizer_dir: str | None = None) -> str:
+    """The text of ``byte_bpe_50k.json`` in ``tokenizer_dir``, by default the folder in TOKENIZER_DIR."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        vocabulary = f.read()
-    return pack(spark.read.parquet(f"{tables_dir}/documents.parquet"), vocabulary)
+        return f.read()
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole ``documents`` table in sequences of 1,024 tokens."""
+    return pack(spark.read.parquet(f"{tables_dir}/documents.parquet"), read_vocabulary())

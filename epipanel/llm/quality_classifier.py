@@ -218,6 +218,15 @@ def classify(documents: DataFrame, labels: DataFrame, shrinkage: float = SHRINKA
     )
 
 
+def drop_poor(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that score at least the threshold, with all their columns.
+
+    Documents without an id are kept, as nothing can name them.
+    """
+    poor = classify(documents, labels).where("predicted = 0").select(F.col("doc_id").alias("__poor_id")).distinct()
+    return documents.join(poor, documents["doc_id"] == poor["__poor_id"], "left_anti")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality scores for the whole ``documents`` table, learned from ``labels``."""
     return classify(
