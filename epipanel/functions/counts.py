@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number as delivered: optional sign, digits, optional ".000".
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 _INTEGER_PART = r"^[+-]?[0-9]+"
 
 
@@ -37,6 +37,12 @@ def parse_count(c: str | Column) -> Column:
     )
 
 
+def count_is_not_whole(c: str | Column) -> Column:
+    """True for non-blank text that is no whole number, however large."""
+    t = F.trim(_col(c))
+    return (t != F.lit("")) & ~t.rlike(WHOLE_NUMBER_PATTERN)
+
+
 def count_is_rejected(c: str | Column) -> Column:
     """True for non-blank text that does not type to a 64-bit integer: text
     that is not a whole number, or one too large to hold. NULL stays NULL."""

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from epipanel.functions.measures import is_aggregate, is_country, is_exactly_world
 from epipanel.operators.panel import location_day_panel, panel_with_running_doses
 from epipanel.operators.quality import count_rejects, repeated_keys
-from epipanel.plans import infection, listings, milestones, mortality, quality, risk, stringency
+from epipanel.plans import infection, listings, milestones, mortality, quality, risk, stringency, trends
 from epipanel.plans import density, vaccination
 from epipanel.plans.sql import PANEL_SQL
 from epipanel.sources.publish import replace_view, view_row_counts, write_extracts
@@ -69,14 +69,14 @@ def ingest(
 
 def ingest_death_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the death reports, quarantine bad counts, report repeats; return typed rows."""
-    paths = ingest(spark, read_death_reports(spark, tables_dir), DEATH_REPORTS,
+    paths = ingest(spark, read_death_reports(spark, tables_dir, all_columns=True), DEATH_REPORTS,
                    DEATH_COUNT_COLUMNS, typed_death_reports)
     return spark.read.parquet(paths["typed"])
 
 
 def ingest_vaccination_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the vaccination reports, quarantine bad counts, report repeats."""
-    paths = ingest(spark, read_vaccination_reports(spark, tables_dir), VACCINATION_REPORTS,
+    paths = ingest(spark, read_vaccination_reports(spark, tables_dir, all_columns=True), VACCINATION_REPORTS,
                    VACCINATION_COUNT_COLUMNS, typed_vaccination_reports)
     return spark.read.parquet(paths["typed"])
 
@@ -131,7 +131,7 @@ def stage_dose_coverage(spark: SparkSession, deaths: DataFrame, vaccinations: Da
     )
     insert_by_position(rows, STAGING_TABLE, STAGING_SCHEMA)
     stored = spark.table(STAGING_TABLE)
-    coverage = F.try_divide(F.col("running_doses"), F.col("population")) * F.lit(100)
+    coverage = F.try_divide(F.col("running_doses") * F.lit(100), F.col("population"))
     return stored.withColumn("coverage_pct", coverage.cast(T.DecimalType(38, 16)))
 
 
@@ -243,6 +243,9 @@ class Delivery:
 # Analyses over the report tables alone, recomputed from the delivery folder
 # (their text typing is a projection inside the scan).
 TABLE_ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "deaths_listing": listings.deaths_listing,
+    "vaccination_locations": listings.vaccination_locations,
+    "joined_listing": listings.joined_listing,
     "case_overview": listings.case_overview,
     "daily_fatality_rate": listings.daily_fatality_rate,
     "daily_infection_rate": listings.daily_infection_rate,
@@ -274,6 +277,11 @@ TABLE_ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "high_stringency_days": stringency.high_stringency_days,
     "reporting_locations_per_day": quality.reporting_locations_per_day,
     "location_register_check": quality.location_register_check,
+    "weekly_case_growth": trends.weekly_case_growth,
+    "people_vaccinated_share": trends.people_vaccinated_share,
+    "aggregate_consistency": trends.aggregate_consistency,
+    "subnational_consistency": trends.subnational_consistency,
+    "register_population_drift": trends.register_population_drift,
 }
 
 # Analyses of the location-day panel, read from the stored panel so that the
@@ -318,9 +326,9 @@ def refresh_all_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns one row per output: step, name, path (NULL for views and the
     staging table) and the number of rows read back.
     """
-    deaths_paths = ingest(spark, read_death_reports(spark, tables_dir), DEATH_REPORTS,
+    deaths_paths = ingest(spark, read_death_reports(spark, tables_dir, all_columns=True), DEATH_REPORTS,
                           DEATH_COUNT_COLUMNS, typed_death_reports)
-    vacc_paths = ingest(spark, read_vaccination_reports(spark, tables_dir), VACCINATION_REPORTS,
+    vacc_paths = ingest(spark, read_vaccination_reports(spark, tables_dir, all_columns=True), VACCINATION_REPORTS,
                         VACCINATION_COUNT_COLUMNS, typed_vaccination_reports)
     deaths = spark.read.parquet(deaths_paths["typed"])
     vaccinations = spark.read.parquet(vacc_paths["typed"])

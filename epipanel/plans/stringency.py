@@ -124,21 +124,20 @@ def low_stringency_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_cohorts(panel_rows: DataFrame, correct_labels: bool = False) -> DataFrame:
     """Two rows: mean peak stringency and mean deaths per head of each cohort.
 
-    The band summary is aggregated once; each cohort's means are a global
-    aggregate over its band, so an empty cohort still yields a row of NULLs.
+    One global aggregate over the band summary holds the means of both bands, so
+    the panel is read once, and an empty cohort still yields a row of NULLs.
     """
-    summary = band_summary(panel_rows)
-    high_label, low_label = (OVER_LABEL, UNDER_LABEL) if correct_labels else (UNDER_LABEL, OVER_LABEL)
-
-    def means(band: str, label: str) -> DataFrame:
-        return summary.where(F.col("band") == band).agg(
-            F.avg("peak_stringency").alias("mean_stringency"),
-            F.avg("death_ratio").alias("mean_death_ratio"),
-        ).select(F.lit(label).alias("cohort"), "mean_stringency", "mean_death_ratio")
-
-    if correct_labels:
-        return means("over_50", high_label).unionByName(means("at_most_50", low_label))
-    return means("at_most_50", low_label).unionByName(means("over_50", high_label))
+    over, under = F.col("band") == "over_50", F.col("band") == "at_most_50"
+    order = [(over, OVER_LABEL), (under, UNDER_LABEL)] if correct_labels else [(under, OVER_LABEL), (over, UNDER_LABEL)]
+    means = [
+        F.struct(
+            F.lit(label).alias("cohort"),
+            F.avg(F.when(band, F.col("peak_stringency"))).alias("mean_stringency"),
+            F.avg(F.when(band, F.col("death_ratio"))).alias("mean_death_ratio"),
+        )
+        for band, label in order
+    ]
+    return band_summary(panel_rows).agg(F.array(*means).alias("rows")).select(F.inline("rows"))
 
 
 def stringency_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The report tables: where they live, what they hold, and their typed form.
 
 Tables are Parquet, one dataset per name under a tables folder
-(``<tables_dir>/<name>.parquet``). Reads keep the stored schema so that columns
-a provider adds later pass through; the columns the analyses need are checked
+(``<tables_dir>/<name>.parquet``). Jobs that pass whole rows on ask for
+``all_columns``, which merges the schemas of all files, so columns that a provider
+adds in later files are kept; other reads take one file's schema. The columns the analyses need are checked
 by name and type when the plan is built, before any data is read.
 """
 
@@ -69,19 +70,19 @@ def check_columns(df: DataFrame, required: dict[str, T.DataType], name: str) ->
     return df
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, all_columns: bool = False) -> DataFrame:
+    return spark.read.option("mergeSchema", all_columns).parquet(table_path(tables_dir, name))
 
 
-def read_death_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_death_reports(spark: SparkSession, tables_dir: str, all_columns: bool = False) -> DataFrame:
     """Raw death reports, counts still as delivered text."""
-    df = read_table(spark, tables_dir, DEATH_REPORTS)
+    df = read_table(spark, tables_dir, DEATH_REPORTS, all_columns)
     return check_columns(df, DEATH_REPORTS_COLUMNS, DEATH_REPORTS)
 
 
-def read_vaccination_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_vaccination_reports(spark: SparkSession, tables_dir: str, all_columns: bool = False) -> DataFrame:
     """Raw vaccination reports, the dose count still as delivered text."""
-    df = read_table(spark, tables_dir, VACCINATION_REPORTS)
+    df = read_table(spark, tables_dir, VACCINATION_REPORTS, all_columns)
     return check_columns(df, VACCINATION_REPORTS_COLUMNS, VACCINATION_REPORTS)
 
 

@@ -16,11 +16,11 @@ def report_stream(
 ) -> DataFrame:
     """Rows of ``table`` as they are delivered, oldest files first.
 
-    The schema is taken once from the delivered files' footers; streams need a
-    fixed schema.
+    The schema is merged once from the footers of all delivered files, as streams
+    need a fixed one; columns that first arrive later appear after a restart.
     """
     pattern = delivery_pattern(tables_dir, table)
-    schema = spark.read.parquet(pattern).schema
+    schema = spark.read.option("mergeSchema", True).parquet(pattern).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

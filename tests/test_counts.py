@@ -22,6 +22,8 @@ CASES = [
     ("--", None, True),
     ("7e", None, True),
     ("12.", None, True),
+    ("12\n", None, True),
+    ("12.0\n", None, True),
     ("99999999999999999999999", None, True),
 ]
 
