@@ -11,9 +11,10 @@
 
 A bucket can hold a large family of edited copies, so its pairs are not
 enumerated at once. First every document is compared with a few documents drawn
-from its buckets, which joins most of a family into one group. Then every pair
-of one bucket that still lies in two groups is verified, so no link that would
-join two groups is lost.
+from its buckets, which joins most of a family into one group. Then the pairs of
+one bucket that still lie in two groups are verified, the likely ones first. What
+these join need not be compared again, and no link that would join two groups is
+lost.
 """
 
 from __future__ import annotations
@@ -117,9 +118,12 @@ def _drawn_pairs(members: DataFrame, groups: DataFrame, masks: list[int]) -> Dat
     )
 
 
-def _crossing_pairs(members: DataFrame, groups: DataFrame, cards: DataFrame, percent: int) -> DataFrame:
+def _crossing_pairs(members: DataFrame, groups: DataFrame, cards: DataFrame, percent: int, slack: float) -> DataFrame:
     """All pairs of a bucket that lie in two groups and whose signatures agree enough.
 
+    ``slack`` is by how many standard deviations a signature may fall below the
+    wanted similarity.
+
     One side of the join leaves out each bucket's largest group, so the members
     of a family that has already come together are not paired with each other.
     """
@@ -138,7 +142,7 @@ def _crossing_pairs(members: DataFrame, groups: DataFrame, cards: DataFrame, per
         return rows.select("bucket", "band", "largest", *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
     share = (1 + percent / 100) / 2  # of equal bits, as other minima agree on every second bit
-    most = SIGNATURE_BITS * (1 - share) + DEVIATIONS * (SIGNATURE_BITS * share * (1 - share)) ** 0.5
+    most = SIGNATURE_BITS * (1 - share) + slack * (SIGNATURE_BITS * share * (1 - share)) ** 0.5
     unequal = F.aggregate(
         F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
     )
@@ -191,11 +195,11 @@ def near_duplicate_groups(
     )
 
     groups = candidates.select("id", F.col("id").alias("group"))
-    for masks in [*_MASKS, None]:
+    for masks, slack in [*((m, None) for m in _MASKS), (None, 0.0), (None, DEVIATIONS)]:
         if masks:
             pairs = _drawn_pairs(members, groups, masks)
         else:
-            pairs = _crossing_pairs(members, groups, cards, percent)
+            pairs = _crossing_pairs(members, groups, cards, percent, slack)
         joined = connected_components(_confirmed(pairs, sets, percent))
         merged = groups.join(joined.toDF("group", "component"), "group", "left")
         groups = stored(merged.select("id", F.coalesce("component", "group").alias("group")), "near_groups")
