@@ -55,3 +55,11 @@ def count_sql(column: str) -> str:
         f"(CASE WHEN regexp_full_match(trim({column}), '[+-]?[0-9]+(\\.0+)?') "
         f"THEN TRY_CAST(regexp_extract(trim({column}), '^[+-]?[0-9]+') AS BIGINT) END)"
     )
+
+
+def count_spark_sql(column: str) -> str:
+    """The same typing rule as Spark SQL text, for stored views."""
+    return (
+        f"(CASE WHEN trim({column}) RLIKE r'{WHOLE_NUMBER_PATTERN}' "
+        f"THEN try_cast(regexp_extract(trim({column}), r'{_INTEGER_PART}', 0) AS BIGINT) END)"
+    )

@@ -80,3 +80,18 @@ def running_dose_totals(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return per_day.select(*KEY, F.sum("_day_doses").over(w).alias("running_doses"))
+
+
+def running_doses_by_population(deaths: DataFrame, vaccinations: DataFrame, *day_values: Column) -> DataFrame:
+    """One row per panel location-day and distinct population, with ``running_doses``.
+
+    Each table is read once and there is one join: death rows are counted per
+    location, day and population, and doses are summed per day (beside
+    ``day_values``, further aggregates of the vaccination rows). Populations of
+    one day are peers in the running sum, so they share one total.
+    """
+    death_days = deaths.groupBy(*KEY, "population").agg(F.count(F.lit(1)).alias("_death_rows"))
+    dose_days = vaccinations.groupBy(*KEY).agg(F.sum("new_vaccinations").alias("_dose_sum"), *day_values)
+    w = Window.partitionBy("location").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(F.col("_death_rows") * F.col("_dose_sum")).over(w)
+    return death_days.join(dose_days, KEY, "inner").withColumn("running_doses", total).drop("_death_rows", "_dose_sum")

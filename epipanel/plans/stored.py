@@ -9,7 +9,7 @@ files, not from a recomputation.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,9 @@ from epipanel.operators.quality import count_rejects, repeated_keys
 from epipanel.plans import infection, listings, milestones, mortality, quality, risk, stringency, trends
 from epipanel.plans import density, vaccination
 from epipanel.plans.sql import PANEL_SQL
-from epipanel.sources.publish import replace_view, view_row_counts, write_extracts
+from epipanel.plans.views import RUNNING_DOSES_VIEW, create_views
+from epipanel.sources.catalog import store_table
+from epipanel.sources.publish import view_row_counts, write_extracts
 from epipanel.sources.staging import insert_by_position, reset_table
 from epipanel.sources.storage import new_run_dir
 from epipanel.sources.tables import (
@@ -32,6 +34,7 @@ from epipanel.sources.tables import (
     VACCINATION_REPORTS,
     read_death_reports,
     read_vaccination_reports,
+    table_path,
     typed_death_reports,
     typed_deaths,
     typed_vaccination_reports,
@@ -42,56 +45,67 @@ from epipanel.sources.tables import (
 
 
 def ingest(
-    spark: SparkSession, raw: DataFrame, table: str, count_columns, typer: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    raw: DataFrame,
+    table: str,
+    count_columns: Sequence[str],
+    typer: Callable[[DataFrame], DataFrame],
+    run: str | None = None,
 ) -> dict[str, str]:
     """Store one delivery: typed rows, quarantined counts and repeated keys.
 
     Every input row is kept in the typed table; unparseable counts become NULL
-    there and go, with location, date, column name and raw text, to
-    ``rejects``. Keys held by several rows go to ``repeated_keys``. Returns
-    the path of each part. The temp views ``<table>_typed``,
-    ``<table>_rejects`` and ``<table>_repeated_keys`` point at this run.
+    there and go, with location, date, column name and raw text, to the rejects.
+    Keys held by several rows are listed too. The catalog tables
+    ``typed_<table>``, ``<table>_rejects`` and ``<table>_repeated_keys`` move to
+    this run. Returns the path of each by its name. ``run`` is a new folder; both
+    report tables may share one, which then is a tables folder.
     """
-    run = new_run_dir(spark, f"{table}_typed")
+    run = run or new_run_dir(spark, f"typed_{table}")
     parts = {
-        "typed": typer(raw),
-        "rejects": count_rejects(raw, table, count_columns),
-        "repeated_keys": repeated_keys(raw, table),
+        f"typed_{table}": (typer(raw), table_path(run, table)),
+        f"{table}_rejects": (count_rejects(raw, table, count_columns), f"{run}/{table}_rejects"),
+        f"{table}_repeated_keys": (repeated_keys(raw, table), f"{run}/{table}_repeated_keys"),
     }
-    paths = {}
-    for part, df in parts.items():
-        path = f"{run}/{part}"
-        df.write.parquet(path)
-        replace_view(spark, f"{table}_{part}", spark.read.parquet(path))
-        paths[part] = path
-    return paths
+    for name, (df, path) in parts.items():
+        store_table(df, name, path)
+    return {name: path for name, (_, path) in parts.items()}
+
+
+def _ingest_deaths(spark: SparkSession, tables_dir: str, run: str | None = None) -> dict[str, str]:
+    raw = read_death_reports(spark, tables_dir, all_columns=True)
+    return ingest(spark, raw, DEATH_REPORTS, DEATH_COUNT_COLUMNS, typed_death_reports, run)
+
+
+def _ingest_vaccinations(spark: SparkSession, tables_dir: str, run: str | None = None) -> dict[str, str]:
+    raw = read_vaccination_reports(spark, tables_dir, all_columns=True)
+    return ingest(spark, raw, VACCINATION_REPORTS, VACCINATION_COUNT_COLUMNS, typed_vaccination_reports, run)
 
 
 def ingest_death_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the death reports, quarantine bad counts, report repeats; return typed rows."""
-    paths = ingest(spark, read_death_reports(spark, tables_dir, all_columns=True), DEATH_REPORTS,
-                   DEATH_COUNT_COLUMNS, typed_death_reports)
-    return spark.read.parquet(paths["typed"])
+    return spark.read.parquet(_ingest_deaths(spark, tables_dir)[f"typed_{DEATH_REPORTS}"])
 
 
 def ingest_vaccination_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the vaccination reports, quarantine bad counts, report repeats."""
-    paths = ingest(spark, read_vaccination_reports(spark, tables_dir, all_columns=True), VACCINATION_REPORTS,
-                   VACCINATION_COUNT_COLUMNS, typed_vaccination_reports)
-    return spark.read.parquet(paths["typed"])
+    return spark.read.parquet(_ingest_vaccinations(spark, tables_dir)[f"typed_{VACCINATION_REPORTS}"])
 
 
 # ------------------------------------------------------------ location-day panel
 
-PANEL_VIEW = "location_day_panel"
+PANEL_TABLE = "location_day_panel"
 
 
 def store_panel(spark: SparkSession, deaths: DataFrame, vaccinations: DataFrame) -> str:
-    """Write the panel; the window's output is already clustered by location and
-    date, so the files carry tight per-location statistics for later filters."""
-    path = new_run_dir(spark, PANEL_VIEW)
-    panel_with_running_doses(deaths, vaccinations).write.parquet(path)
-    replace_view(spark, PANEL_VIEW, spark.read.parquet(path))
+    """Write the panel and move its table name there; returns the path.
+
+    Rows are range-partitioned by location and date, so each file covers a narrow
+    range and later filters skip the others.
+    """
+    path = new_run_dir(spark, PANEL_TABLE)
+    rows = panel_with_running_doses(deaths, vaccinations).repartitionByRange("location", "date")
+    store_table(rows, PANEL_TABLE, path)
     return path
 
 
@@ -141,50 +155,15 @@ def staged_dose_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- named views
 
-RUNNING_DOSES_VIEW = "percenatagepopulationvaccinated"
-
-
-def dashboard_views(deaths: DataFrame, vaccinations: DataFrame, panel: DataFrame) -> dict[str, DataFrame]:
-    """The reusable datasets dashboards read, by their published names, unsorted.
-
-    ``deaths`` and ``vaccinations`` are typed reports; ``panel`` is their
-    location-day panel (computed or stored)."""
-    region = milestones.region_rows()
-    return {
-        "replacingnullinfectionratespercountry": infection.peak_infection(deaths),
-        RUNNING_DOSES_VIEW: vaccination.running_doses_rows(deaths, vaccinations, is_aggregate()),
-        "firstcasetime": milestones.first_dates(deaths, region, "first_case_date", F.col("new_cases") >= 1),
-        "firstdeathtime": milestones.first_dates(deaths, region, "first_death_date", F.col("new_deaths") >= 1),
-        "firstvaccine": milestones.first_dates(
-            vaccinations, region, "first_dose_date", F.col("new_vaccinations") >= 1
-        ),
-        "avg_pop_density": density.mean_country_density(vaccinations),
-        "cases_as_percent_of_population": infection.peak_case_ratio(deaths),
-        "string_over_50": stringency.cohort(panel, high=True),
-        "string_under_50": stringency.cohort(panel, high=False),
-    }
-
-
-def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Drop and recreate every dashboard view over the tables; returns their names."""
-    deaths, vaccinations = typed_deaths(spark, tables_dir), typed_vaccinations(spark, tables_dir)
-    return replace_views(spark, dashboard_views(deaths, vaccinations, location_day_panel(deaths, vaccinations)))
-
-
-def replace_views(spark: SparkSession, views: dict[str, DataFrame]) -> list[str]:
-    for name, df in views.items():
-        replace_view(spark, name, df)
-    return list(views)
-
 
 def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the views and report each one's row count read back by name."""
-    return view_row_counts(spark, register_views(spark, tables_dir))
+    return view_row_counts(spark, create_views(spark, tables_dir))
 
 
 def running_doses_from_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The running-dose rows, read through the published view by its name."""
-    register_views(spark, tables_dir)
+    create_views(spark, tables_dir)
     return spark.table(RUNNING_DOSES_VIEW)
 
 
@@ -240,12 +219,22 @@ class Delivery:
     panel: DataFrame
 
 
-# Analyses over the report tables alone, recomputed from the delivery folder
-# (their text typing is a projection inside the scan).
-TABLE_ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+Analysis = Callable[[SparkSession, str], DataFrame]
+
+# Analyses that return delivered text or read the register, run on the delivery.
+DELIVERY_ANALYSES: dict[str, Analysis] = {
     "deaths_listing": listings.deaths_listing,
-    "vaccination_locations": listings.vaccination_locations,
     "joined_listing": listings.joined_listing,
+    "peak_deaths_text_order": mortality.peak_deaths_text_order,
+    "location_register_check": quality.location_register_check,
+    "aggregate_consistency": trends.aggregate_consistency,
+    "subnational_consistency": trends.subnational_consistency,
+    "register_population_drift": trends.register_population_drift,
+}
+
+# Analyses of the report tables alone, run on the stored typed tables.
+TABLE_ANALYSES: dict[str, Analysis] = {
+    "vaccination_locations": listings.vaccination_locations,
     "case_overview": listings.case_overview,
     "daily_fatality_rate": listings.daily_fatality_rate,
     "daily_infection_rate": listings.daily_infection_rate,
@@ -255,7 +244,6 @@ TABLE_ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "imputed_infection_rate_derived": infection.imputed_infection_rate_derived,
     "mean_case_ratio": infection.mean_case_ratio,
     "infection_rate_quantiles": infection.infection_rate_quantiles,
-    "peak_deaths_text_order": mortality.peak_deaths_text_order,
     "peak_deaths_by_location": mortality.peak_deaths_by_location,
     "peak_deaths_by_aggregate": mortality.peak_deaths_by_aggregate,
     "peak_deaths_by_region": mortality.peak_deaths_by_region,
@@ -276,12 +264,8 @@ TABLE_ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "low_stringency_days": stringency.low_stringency_days,
     "high_stringency_days": stringency.high_stringency_days,
     "reporting_locations_per_day": quality.reporting_locations_per_day,
-    "location_register_check": quality.location_register_check,
     "weekly_case_growth": trends.weekly_case_growth,
     "people_vaccinated_share": trends.people_vaccinated_share,
-    "aggregate_consistency": trends.aggregate_consistency,
-    "subnational_consistency": trends.subnational_consistency,
-    "register_population_drift": trends.register_population_drift,
 }
 
 # Analyses of the location-day panel, read from the stored panel so that the
@@ -317,8 +301,9 @@ def refresh_all_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     1. type and check both report tables (typed rows, rejects, repeated keys);
     2. store the location-day panel from the stored typed tables, once;
-    3. recompute every analysis and store each result, the panel analyses
-       reading the stored panel;
+    3. recompute every analysis and store each result: most read the typed tables,
+       the panel analyses the stored panel, and those that return delivered text
+       the delivery itself;
     4. republish the dashboard views, restage dose coverage, export extracts.
 
     Each stored output is read back from its files, so later steps start from
@@ -326,32 +311,27 @@ def refresh_all_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns one row per output: step, name, path (NULL for views and the
     staging table) and the number of rows read back.
     """
-    deaths_paths = ingest(spark, read_death_reports(spark, tables_dir, all_columns=True), DEATH_REPORTS,
-                          DEATH_COUNT_COLUMNS, typed_death_reports)
-    vacc_paths = ingest(spark, read_vaccination_reports(spark, tables_dir, all_columns=True), VACCINATION_REPORTS,
-                        VACCINATION_COUNT_COLUMNS, typed_vaccination_reports)
-    deaths = spark.read.parquet(deaths_paths["typed"])
-    vaccinations = spark.read.parquet(vacc_paths["typed"])
-    stored: list[tuple[str, str, str]] = [
-        ("ingest", f"{DEATH_REPORTS}_{part}", path) for part, path in deaths_paths.items()
-    ] + [("ingest", f"{VACCINATION_REPORTS}_{part}", path) for part, path in vacc_paths.items()]
+    typed_dir = new_run_dir(spark, "typed_reports")
+    ingested = _ingest_deaths(spark, tables_dir, typed_dir) | _ingest_vaccinations(spark, tables_dir, typed_dir)
+    stored = [("ingest", name, path) for name, path in ingested.items()]
+    deaths, vaccinations = typed_deaths(spark, typed_dir), typed_vaccinations(spark, typed_dir)
     panel_path = store_panel(spark, deaths, vaccinations)
-    stored.append(("panel", PANEL_VIEW, panel_path))
+    stored.append(("panel", PANEL_TABLE, panel_path))
     delivery = Delivery(deaths, vaccinations, spark.read.parquet(panel_path))
 
     run = new_run_dir(spark, "analyses")
-    results = {name: job(spark, tables_dir) for name, job in TABLE_ANALYSES.items()}
-    results.update({name: analysis(delivery) for name, analysis in PANEL_ANALYSES.items()})
+    results = {name: job(spark, tables_dir) for name, job in DELIVERY_ANALYSES.items()}
+    results |= {name: job(spark, typed_dir) for name, job in TABLE_ANALYSES.items()}
+    results |= {name: analysis(delivery) for name, analysis in PANEL_ANALYSES.items()}
     for name, df in results.items():
         path = f"{run}/{name}"
         df.write.parquet(path)
         stored.append(("analysis", name, path))
 
     outputs = [_count(spark.read.parquet(path), step, name, path) for step, name, path in stored]
-    views = replace_views(spark, dashboard_views(delivery.deaths, delivery.vaccinations, delivery.panel))
-    outputs += [_count(spark.table(v), "view", v, None) for v in views]
+    outputs += [_count(spark.table(v), "view", v, None) for v in create_views(spark, tables_dir)]
     outputs.append(_count(stage_dose_coverage(spark, deaths, vaccinations), "staging", STAGING_TABLE, None))
-    exported = export_extracts(spark, dashboard_extracts(spark, tables_dir)).select(
+    exported = export_extracts(spark, dashboard_extracts(spark, typed_dir)).select(
         F.lit("export").alias("step"), F.col("extract").alias("name"), "path", "n_rows"
     )
     out = exported

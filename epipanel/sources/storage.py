@@ -14,7 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,3 +31,10 @@ def new_run_dir(spark: SparkSession, dataset: str) -> str:
     """A folder no earlier run has used, for one run's copy of ``dataset``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/epipanel/{dataset}/run-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, dataset: str) -> DataFrame:
+    """``df`` written once to a new run folder and read back, for results used more than once."""
+    path = new_run_dir(df.sparkSession, dataset)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,6 +5,9 @@ Tables are Parquet, one dataset per name under a tables folder
 ``all_columns``, which merges the schemas of all files, so columns that a provider
 adds in later files are kept; other reads take one file's schema. The columns the analyses need are checked
 by name and type when the plan is built, before any data is read.
+
+Counts may also be stored as whole numbers already, so a folder with typed tables
+is itself a tables folder for every analysis that doesn't return delivered text.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ LOCATION_REGISTER = "location_register"
 # Text counts, typed to bigint by ``parse_count``.
 DEATH_COUNT_COLUMNS = ("total_deaths", "new_deaths")
 VACCINATION_COUNT_COLUMNS = ("new_vaccinations",)
+COUNT_COLUMNS = DEATH_COUNT_COLUMNS + VACCINATION_COUNT_COLUMNS
 
 # Columns the analyses rely on, with their stored types.
 DEATH_REPORTS_COLUMNS = {
@@ -63,7 +67,7 @@ def check_columns(df: DataFrame, required: dict[str, T.DataType], name: str) ->
     problems = [
         f"{c} ({'missing' if c not in have else have[c].simpleString()}, want {t.simpleString()})"
         for c, t in required.items()
-        if have.get(c) != t
+        if have.get(c) != t and not (c in COUNT_COLUMNS and have.get(c) == T.LongType())
     ]
     if problems:
         raise ValueError(f"{name}: unexpected columns: {', '.join(problems)}")
@@ -91,14 +95,18 @@ def read_location_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_columns(df, LOCATION_REGISTER_COLUMNS, LOCATION_REGISTER)
 
 
+def _typed_counts(raw: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    return raw.withColumns({c: parse_count(c) for c in columns if raw.schema[c].dataType == T.StringType()})
+
+
 def typed_death_reports(raw: DataFrame) -> DataFrame:
     """Death reports with total_deaths and new_deaths as bigint, in place."""
-    return raw.withColumns({c: parse_count(c) for c in DEATH_COUNT_COLUMNS})
+    return _typed_counts(raw, DEATH_COUNT_COLUMNS)
 
 
 def typed_vaccination_reports(raw: DataFrame) -> DataFrame:
     """Vaccination reports with new_vaccinations as bigint, in place."""
-    return raw.withColumns({c: parse_count(c) for c in VACCINATION_COUNT_COLUMNS})
+    return _typed_counts(raw, VACCINATION_COUNT_COLUMNS)
 
 
 def typed_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
