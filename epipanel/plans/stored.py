@@ -19,8 +19,23 @@ from pyspark.sql import types as T
 from epipanel.functions.measures import is_aggregate, is_country, is_exactly_world
 from epipanel.operators.panel import location_day_panel, panel_with_running_doses
 from epipanel.operators.quality import count_rejects, repeated_keys
-from epipanel.plans import infection, listings, milestones, mortality, quality, risk, stringency, trends
-from epipanel.plans import density, vaccination
+from epipanel.plans import (
+    curated,
+    days,
+    death_trends,
+    density,
+    forecast,
+    infection,
+    listings,
+    milestones,
+    mortality,
+    products,
+    quality,
+    risk,
+    stringency,
+    trends,
+    vaccination,
+)
 from epipanel.plans.sql import PANEL_SQL
 from epipanel.plans.views import RUNNING_DOSES_VIEW, create_views
 from epipanel.sources.catalog import store_table
@@ -221,7 +236,7 @@ class Delivery:
 
 Analysis = Callable[[SparkSession, str], DataFrame]
 
-# Analyses that return delivered text or read the register, run on the delivery.
+# Analyses that return delivered text or read further tables, run on the delivery.
 DELIVERY_ANALYSES: dict[str, Analysis] = {
     "deaths_listing": listings.deaths_listing,
     "joined_listing": listings.joined_listing,
@@ -230,6 +245,9 @@ DELIVERY_ANALYSES: dict[str, Analysis] = {
     "aggregate_consistency": trends.aggregate_consistency,
     "subnational_consistency": trends.subnational_consistency,
     "register_population_drift": trends.register_population_drift,
+    "vaccine_product_reach": products.vaccine_product_reach,
+    "weekly_death_growth": death_trends.weekly_death_growth,
+    "case_to_death_lag": death_trends.case_to_death_lag,
 }
 
 # Analyses of the report tables alone, run on the stored typed tables.
@@ -265,6 +283,11 @@ TABLE_ANALYSES: dict[str, Analysis] = {
     "high_stringency_days": stringency.high_stringency_days,
     "reporting_locations_per_day": quality.reporting_locations_per_day,
     "weekly_case_growth": trends.weekly_case_growth,
+    "curated_location_days": curated.curated_location_days,
+    "falling_totals": days.falling_totals,
+    "lockdown_reaction_time": days.lockdown_reaction_time,
+    "tightening_effect": days.tightening_effect,
+    "case_forecast": forecast.case_forecast,
     "people_vaccinated_share": trends.people_vaccinated_share,
 }
 

@@ -1,11 +1,15 @@
 """Every job with a reference SQL statement, for the comparison tests."""
 
 from epipanel.plans import (
+    curated,
+    days,
+    death_trends,
     density,
     infection,
     listings,
     milestones,
     mortality,
+    products,
     quality,
     risk,
     stored,
@@ -94,6 +98,13 @@ WITH_SQL = {
     "aggregate_consistency": (trends.aggregate_consistency, trends.AGGREGATE_CONSISTENCY_SQL),
     "subnational_consistency": (trends.subnational_consistency, trends.SUBNATIONAL_CONSISTENCY_SQL),
     "register_population_drift": (trends.register_population_drift, trends.REGISTER_POPULATION_DRIFT_SQL),
+    "curated_location_days": (curated.curated_location_days, curated.CURATED_LOCATION_DAYS_SQL),
+    "falling_totals": (days.falling_totals, days.FALLING_TOTALS_SQL),
+    "lockdown_reaction_time": (days.lockdown_reaction_time, days.LOCKDOWN_REACTION_TIME_SQL),
+    "tightening_effect": (days.tightening_effect, days.TIGHTENING_EFFECT_SQL),
+    "weekly_death_growth": (death_trends.weekly_death_growth, death_trends.WEEKLY_DEATH_GROWTH_SQL),
+    "case_to_death_lag": (death_trends.case_to_death_lag, death_trends.CASE_TO_DEATH_LAG_SQL),
+    "vaccine_product_reach": (products.vaccine_product_reach, products.VACCINE_PRODUCT_REACH_SQL),
     "ingest_death_reports": (stored.ingest_death_reports, TYPED_DEATHS_SQL),
     "ingest_vaccination_reports": (stored.ingest_vaccination_reports, TYPED_VACCINATIONS_SQL),
     "location_day_panel": (stored.build_location_day_panel, stored.LOCATION_DAY_PANEL_SQL),

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("death_reports", "vaccination_reports", "location_register")
+TABLES = ("death_reports", "vaccination_reports", "location_register", "death_trends")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
