@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epipanel.functions.measures import contains_world, is_aggregate, pct
 from epipanel.operators.quality import count_rejects
+from epipanel.plans.death_trends import DEATH_TRENDS
 from epipanel.plans.sql import PANEL_SQL, TYPED_DEATHS_SQL, TYPED_VACCINATIONS_SQL
 from epipanel.sources.storage import new_run_dir
 from epipanel.sources.tables import (
@@ -285,6 +286,45 @@ def running_doses_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_running_doses(spark, f"{run}/output")
 
 
+# ------------------------------------------------- latest version of death trends
+
+TREND_KEYS = ["location", "date"]
+
+
+def trend_version_updates(versions: DataFrame) -> DataFrame:
+    """Per location and calendar day, the latest delivered value and the delivery times seen.
+
+    The greatest (delivery time, value) pair counts, so rows may arrive in any
+    order and repeats change nothing. State holds that pair and the few distinct
+    delivery times of each day.
+    """
+    latest = F.max(F.struct("delivered_at", "new_deaths_smoothed"))
+    return versions.groupBy("location", F.col("date").cast("date").alias("date")).agg(
+        latest["new_deaths_smoothed"].alias("new_deaths_smoothed"),
+        latest["delivered_at"].alias("delivered_at"),
+        F.size(F.collect_set("delivered_at")).cast("bigint").alias("n_versions"),
+    )
+
+
+def start_death_trends(
+    spark: SparkSession, tables_dir: str, output_dir: str, checkpoint_dir: str, **options
+) -> StreamingQuery:
+    max_files = options.pop("max_files_per_trigger", None)
+    updates = trend_version_updates(report_stream(spark, tables_dir, DEATH_TRENDS, max_files))
+    return KeyedLog(output_dir, TREND_KEYS).start(spark, updates, checkpoint_dir, **options)
+
+
+def read_death_trends(spark: SparkSession, output_dir: str) -> DataFrame:
+    return KeyedLog(output_dir, TREND_KEYS).current(spark)
+
+
+def death_trends_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of every location-day's smoothed deaths, kept current."""
+    run = new_run_dir(spark, "death_trends_stream")
+    _run([start_death_trends(spark, tables_dir, f"{run}/output", f"{run}/checkpoint")])
+    return read_death_trends(spark, f"{run}/output")
+
+
 # Reference SQL for the final results, which equal batch queries over all rows.
 STRINGENCY_DAY_COUNTS_STREAM_SQL = """
 SELECT CAST(date AS DATE) AS day,
@@ -310,3 +350,14 @@ RUNNING_DOSES_STREAM_SQL = f"""
 SELECT location, max(CAST(date AS DATE)) AS last_date,
        CAST(sum(new_vaccinations) AS BIGINT) AS total_doses
 FROM ({PANEL_SQL}) p WHERE continent IS NULL GROUP BY location"""
+
+DEATH_TRENDS_STREAM_SQL = """
+WITH n AS (
+  SELECT location, CAST(date AS DATE) AS date, count(DISTINCT delivered_at) AS n_versions
+  FROM death_trends GROUP BY ALL),
+l AS (
+  SELECT location, CAST(date AS DATE) AS date, new_deaths_smoothed, delivered_at FROM death_trends
+  QUALIFY row_number() OVER (PARTITION BY location, CAST(date AS DATE)
+                             ORDER BY delivered_at DESC, new_deaths_smoothed DESC NULLS LAST) = 1)
+SELECT l.location, l.date, new_deaths_smoothed, delivered_at, n_versions
+FROM l JOIN n ON l.location = n.location AND l.date = n.date"""

@@ -115,6 +115,7 @@ WITH_SQL = {
     "running_doses_stream": (streams.running_doses_stream, streams.RUNNING_DOSES_STREAM_SQL),
     "milestone_dates_stream": (streams.milestone_dates_stream, streams.MILESTONE_DATES_STREAM_SQL),
     "global_daily_totals_stream": (streams.global_daily_totals_stream, mortality.GLOBAL_DAILY_TOTALS_SQL),
+    "death_trends_stream": (streams.death_trends_stream, streams.DEATH_TRENDS_STREAM_SQL),
     "stringency_day_counts_stream": (
         streams.stringency_day_counts_stream,
         streams.STRINGENCY_DAY_COUNTS_STREAM_SQL,
