@@ -15,7 +15,7 @@ from epipanel.llm.exact_dedup import drop_exact_duplicates
 from epipanel.llm.near_dedup import drop_near_duplicates
 from epipanel.llm.packing import pack, read_vocabulary
 from epipanel.llm.quality_classifier import drop_poor
-from epipanel.llm.stored import stored
+from epipanel.sources.storage import written
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table in ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus_{name.replace(' ', '_')}")
+        docs = written(stage(spark, docs, sf_dir), f"corpus_{name.replace(' ', '_')}")
     return docs

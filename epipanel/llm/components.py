@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.stored import stored
+from epipanel.sources.storage import written
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -51,10 +51,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))
-    edges = stored(edges.where(f"`{a}` <> `{b}`").distinct(), "component_edges")
+    edges = written(edges.where(f"`{a}` <> `{b}`").distinct(), "component_edges")
     mark = _mark(edges)
     while mark[0]:
-        edges = stored(_small_star(_large_star(edges)), "component_edges")
+        edges = written(_small_star(_large_star(edges)), "component_edges")
         before, mark = mark, _mark(edges)
         if before == mark:
             break

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epipanel.llm.stored import stored
+from epipanel.sources.storage import written
 
 #: Consecutive item words that make a match.
 WINDOW = 10
@@ -83,7 +83,7 @@ def phrase_matches(
     documents: DataFrame, items: DataFrame, index: DataFrame, ranked: DataFrame, window: int, id_col: str, text_col: str
 ) -> DataFrame:
     """``id``, ``item_id`` and the ``positions`` of document words inside an item's windows."""
-    lookups = stored(_lookups(ranked, window), "benchmark_lookups")
+    lookups = written(_lookups(ranked, window), "benchmark_lookups")
     shifts = (
         index.join(lookups, "term")
         .groupBy("id", "item", "size", (F.col("position") - F.col("offset")).alias("shift"))
@@ -123,7 +123,7 @@ def proximity_matches(items: DataFrame, index: DataFrame, ranked: DataFrame, spa
     order = Window.partitionBy("item").orderBy("n", "term")
     keys = distinct.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEAR_TERMS)
     sizes = keys.groupBy("item").agg(F.count(F.lit(1)).alias("wanted"))
-    keys = stored(keys.select("item", "term").join(sizes, "item"), "benchmark_near_terms")
+    keys = written(keys.select("item", "term").join(sizes, "item"), "benchmark_near_terms")
     ahead = Window.partitionBy("id", "item").orderBy("position").rangeBetween(0, span - 1)
     close = index.join(keys, "term").withColumn("met", F.size(F.collect_set("term").over(ahead)))
     return close.where("met = wanted").select("id", "item").distinct().join(items.select("item", "item_id"), "item")
@@ -142,12 +142,12 @@ def contamination(
     not searched, and rows that share an id share one verdict. Items without an
     id count under an empty one. Other columns are not read.
     """
-    items = stored(_items(benchmark, "item_id", "text"), "benchmark_items")
-    terms = stored(
+    items = written(_items(benchmark, "item_id", "text"), "benchmark_items")
+    terms = written(
         items.select(F.explode("words").alias("word")).select(F.xxhash64("word").alias("term")).distinct(), "benchmark_terms"
     )
-    index = stored(postings(documents, terms, id_col, text_col), "postings")
-    ranked = stored(_ranked_terms(items, index), "benchmark_ranks")
+    index = written(postings(documents, terms, id_col, text_col), "postings")
+    ranked = written(_ranked_terms(items, index), "benchmark_ranks")
     exact = phrase_matches(documents, items, index, ranked, window, id_col, text_col)
     hits = exact.groupBy("id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).cast("long").alias("n_hit"),

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from epipanel.llm.components import connected_components
 from epipanel.llm.shingles import mixed, shingle_set
-from epipanel.llm.stored import stored
+from epipanel.sources.storage import written
 
 #: Two sets with similarity 0.85 miss all bands once in about 1.3 million pairs.
 BANDS, ROWS = 24, 5
@@ -182,14 +182,14 @@ def near_duplicate_groups(
     read.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    known = stored(sketches(texts, words), "near_sketches")
+    known = written(sketches(texts, words), "near_sketches")
     filled = known.where("n_shingles > 0 and id is not null")
     leaders = filled.groupBy("n_shingles", "fingerprint", "bands").agg(F.min("id").alias("id"))
     banded = leaders.select("id", F.posexplode("bands").alias("band", "bucket"))
     crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = stored(banded.join(crowded, "bucket"), "near_buckets")
+    members = written(banded.join(crowded, "bucket"), "near_buckets")
     candidates = members.select("id").distinct()
-    sets = stored(full_sets(texts.join(candidates, "id", "left_semi"), words), "near_sets")
+    sets = written(full_sets(texts.join(candidates, "id", "left_semi"), words), "near_sets")
     cards = sets.select("id", F.size("shingles").alias("size"), "bits").join(
         known.select("id", "bands"), "id"
     )
@@ -202,7 +202,7 @@ def near_duplicate_groups(
             pairs = _crossing_pairs(members, groups, cards, percent, slack)
         joined = connected_components(_confirmed(pairs, sets, percent))
         merged = groups.join(joined.toDF("group", "component"), "group", "left")
-        groups = stored(merged.select("id", F.coalesce("component", "group").alias("group")), "near_groups")
+        groups = written(merged.select("id", F.coalesce("component", "group").alias("group")), "near_groups")
 
     sets_in_groups = leaders.join(groups, "id").select("n_shingles", "fingerprint", "group")
     alone = leaders.join(groups, "id", "left_anti").select("n_shingles", "fingerprint", F.col("id").alias("group"))

@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epipanel.llm.stored import stored
+from epipanel.sources.storage import written
 
 #: Tokens of a sequence.
 WINDOW = 1024
@@ -237,10 +237,10 @@ def pack(
     a single separator; rows that share an id are packed one by one; an empty
     table gives no rows. Other columns are not read.
     """
-    rows = stored(tokenised(documents, vocabulary, id_col, text_col, window), "packing_tokens")
+    rows = written(tokenised(documents, vocabulary, id_col, text_col, window), "packing_tokens")
     tasks = rows.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
-    offsets = stored(tasks.select("length", "part", "n", before.alias("before")), "packing_offsets")
+    offsets = written(tasks.select("length", "part", "n", before.alias("before")), "packing_offsets")
     counts = np.zeros(window, np.int64)
     for length, n in offsets.groupBy("length").agg(F.sum("n")).collect():  # a row per length below the window
         counts[length] = n

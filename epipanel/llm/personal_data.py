@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.llm.segments import best_segmentation, fit, spans_of
-from epipanel.llm.stored import stored
+from epipanel.sources.storage import written
 
 KINDS = ("email", "ip", "card", "phone")
 #: Regions from which the field learns at most.
@@ -233,7 +233,7 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     rows. Other columns are not read.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    scanned = stored(_scan(texts), "personal_data_regions")
+    scanned = written(_scan(texts), "personal_data_regions")
     return _decoded(scanned, learn(scanned, examples), id_col)
 
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm.stored import stored
+from epipanel.sources.storage import written
 
 #: Share of the overall variances in each class covariance.
 SHRINKAGE = 0.1
@@ -210,7 +210,7 @@ def classify(documents: DataFrame, labels: DataFrame, shrinkage: float = SHRINKA
     Learns from the rows of ``labels`` (``doc_id``, ``quality``) that are not
     held out; only the text is an input of the score.
     """
-    statistics = stored(text_statistics(documents), "text_statistics")
+    statistics = written(text_statistics(documents), "text_statistics")
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
     model = fit(statistics.join(known, "doc_id"), shrinkage)
     return score(statistics, model).select(

@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.llm.shingles import BASE, mixed, powers
-from epipanel.llm.stored import stored
 from epipanel.llm.suffix_sorting import shares_prefix, suffix_array
+from epipanel.sources.storage import written
 
 #: Bytes of a repeated string, and of the grams among which its anchor is chosen.
 LENGTH, GRAM = 100, 32
@@ -244,7 +244,7 @@ def _long_hashes(data: np.ndarray, at: np.ndarray, kind: int) -> np.ndarray:
 
 def repeated_stretches(documents: DataFrame) -> DataFrame:
     """For rows of (``id``, ``bytes``): ``id``, ``start`` and ``size`` of stretches to remove; they may overlap."""
-    compared = stored(compare_pieces(cut_pieces(documents)), "passage_pieces")
+    compared = written(compare_pieces(cut_pieces(documents)), "passage_pieces")
     open_pieces = compared.where("anchor is not null")
     split = open_pieces.groupBy("anchor").agg((F.min("chunk") < F.max("chunk")).alias("split")).where("split")
     blocks = max(1, int((open_pieces.agg(F.sum("size")).first()[0] or 0) // BLOCK_BYTES))
@@ -267,7 +267,7 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
         lambda p: F.struct(p.alias("p"), F.substring("bytes", (p["start"] + 1).cast("int"), p["size"].cast("int")).alias("bytes")),
     )
     texts = documents.join(wanted, "id").select("id", F.explode(cut).alias("cut")).select("id", "cut.p.*", "cut.bytes")
-    strings = stored(compare_blocks(texts), "passage_strings")
+    strings = written(compare_blocks(texts), "passage_strings")
     first = F.min(F.struct("id", "start")).over(Window.partitionBy("high", "low"))
     late = strings.where("high is not null").withColumn("first", first).where("struct(id, start) <> first")
     columns = ("id", "start", "size")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.llm.spans import located, matches
-from epipanel.llm.stored import stored
+from epipanel.sources.storage import written
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -117,7 +117,7 @@ def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     known = placed.select("id", base.alias("base"), "random").select(
         F.monotonically_increasing_id().alias("row"), "id", "base", apart.alias("random")
     )
-    known = stored(known, "secret_candidates")
+    known = written(known, "secret_candidates")
 
     tokens = known.select("row", F.explode("random").alias("token")).select("row", "token.*")
     tested = randomness(tokens).select(
@@ -127,7 +127,7 @@ def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.floor(F.log2(F.length("found"))).alias("octave"),
         F.floor(-F.log10("p") * BINS).alias("magnitude"),
     )
-    tested = stored(tested, "secret_tests")
+    tested = written(tested, "secret_tests")
     accepted = F.broadcast(accepted_bins(tested, rate))  # a row per doubling of the length
     random = (
         tested.join(accepted, "octave")

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epipanel.llm.stored import stored
+from epipanel.sources.storage import written
 
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 #: Levels of the tree; what lies deeper belongs to the last one.
@@ -58,7 +58,7 @@ def path_templates(pages: DataFrame) -> DataFrame:
     segments = F.filter(F.split("path", "/", DEPTH + 1), lambda s: s != "")
     rows = pages.withColumns({"segments": segments, "template": F.lit("")})
     for level in range(DEPTH):
-        rows = stored(rows.withColumn("segment", F.get("segments", F.lit(level))), "url_levels")
+        rows = written(rows.withColumn("segment", F.get("segments", F.lit(level))), "url_levels")
         here = rows.where("segment is not null")
         branches = here.groupBy("host", "template").agg(F.count(F.lit(1)).alias("pages"))
         counts = here.groupBy("host", "template", "segment").agg(F.count(F.lit(1)).alias("n"))
@@ -93,7 +93,7 @@ def judge_urls(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col:
     parts = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     ruled = parts.withColumn("ruled", longest_rule(F.col("host"), F.col("path"), rules))
     blocked = F.when(F.col("ruled").isNotNull(), (F.col("ruled.verdict") == "block").cast("int"))
-    rows = stored(path_templates(ruled.withColumn("blocked", blocked)), "url_templates")
+    rows = written(path_templates(ruled.withColumn("blocked", blocked)), "url_templates")
     learned = F.when(F.col("rejected"), "block").otherwise("allow")
     return rows.join(template_verdicts(rows), ["host", "template"], "left").select(
         F.col("id").alias(id_col),
