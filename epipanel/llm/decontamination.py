@@ -29,7 +29,6 @@ LOOKUPS = 2
 #: Rarest terms of an item, and the words within which they count as close.
 NEAR_TERMS, NEAR_SPAN = 4, 30
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -154,9 +153,8 @@ def contamination(
         F.array_sort(F.collect_set("item_id")).alias("items"),
     )
     near = proximity_matches(items, index, ranked).groupBy("id").agg(F.count_distinct("item_id").alias("n_near"))
-    counted = documents.select(
-        F.col(id_col), F.coalesce(F.regexp_count(text_col, F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words")
-    )
+    words = F.filter(F.split(text_col, _BETWEEN), lambda w: w != "")
+    counted = documents.select(F.col(id_col), F.greatest(F.size(words), F.lit(0)).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0))
     return (
         counted.join(hits.withColumnRenamed("id", id_col), id_col, "left")
