@@ -5,13 +5,14 @@ that fits decides. Pages that a rule decides are the labelled examples for the
 rest:
 
 1. The paths of each host form a tree. Going down level by level, a segment that
-   holds a fair share of its branch stays as it is; all others vary, like ids and
-   titles, and become one wildcard.
+   holds a fair share of its branch, or many pages, stays as it is; all others
+   vary, like ids and titles, and become one wildcard.
 2. Templates of one host that differ only in fixed segments are siblings. Those
    whose shares of blocked pages agree statistically with all siblings together
    are merged, which gives small branches more examples.
 3. A template is rejected when its smoothed share of blocked examples is high.
-   Without examples a template is allowed.
+   All examples under one value of its first wildcard count as one, so a single
+   section says little about the others. Without examples a template is allowed.
 
 All work is done by DataFrame functions. A level needs counts per branch and
 segment, which tasks add up before the shuffle, so one host may hold most pages.
@@ -19,7 +20,7 @@ segment, which tasks add up before the shuffle, so one host may hold most pages.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.sources.storage import written
@@ -27,8 +28,8 @@ from epipanel.sources.storage import written
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 #: Levels of the tree; what lies deeper belongs to the last one.
 DEPTH = 4
-#: Part of a branch's pages that a fixed segment holds at least.
-FIXED_SHARE = 0.05
+#: A fixed segment holds this part of its branch's pages, or this many pages.
+FIXED_SHARE, FIXED_PAGES = 0.05, 50
 #: Standard deviations by which a merged branch may differ from its siblings.
 SIMILAR = 2.0
 #: Undecided examples added to each template, and the blocked share that rejects it.
@@ -54,27 +55,44 @@ def longest_rule(host: Column, path: Column, rules=RULES) -> Column:
 
 
 def path_templates(pages: DataFrame) -> DataFrame:
-    """``pages`` (``host``, ``path`` and others) with the ``template`` of each path."""
+    """``pages`` (``host``, ``path`` and others) with the ``template`` of each path.
+
+    ``varying`` is the path up to the template's first wildcard, or NULL without one.
+    """
     segments = F.filter(F.split("path", "/", DEPTH + 1), lambda s: s != "")
-    rows = pages.withColumns({"segments": segments, "template": F.lit("")})
+    rows = pages.withColumns({"segments": segments, "template": F.lit(""), "varying": F.lit(None).cast("string")})
     for level in range(DEPTH):
         rows = written(rows.withColumn("segment", F.get("segments", F.lit(level))), "url_levels")
         here = rows.where("segment is not null")
         branches = here.groupBy("host", "template").agg(F.count(F.lit(1)).alias("pages"))
         counts = here.groupBy("host", "template", "segment").agg(F.count(F.lit(1)).alias("n"))
-        fixed = counts.join(branches, ["host", "template"]).where(F.col("n") >= F.greatest(F.lit(2), FIXED_SHARE * F.col("pages")))
+        enough = F.greatest(F.lit(2), F.least(FIXED_SHARE * F.col("pages"), F.lit(FIXED_PAGES)))
+        fixed = counts.join(branches, ["host", "template"]).where(F.col("n") >= enough)
         fixed = fixed.select("host", "template", "segment", F.lit(True).alias("fixed"))
         step = F.when(F.col("segment").isNull(), "").when(F.col("fixed"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        rows = rows.join(fixed, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step))
+        rows = rows.join(fixed, ["host", "template", "segment"], "left").withColumns(
+            {"template": F.concat("template", step), "varying": F.coalesce("varying", F.when(step == "/*", F.concat("template", F.lit("/"), "segment")))}
+        )
         rows = rows.drop("segment", "fixed")
     return rows.drop("segments")
 
 
 def template_verdicts(labelled: DataFrame) -> DataFrame:
-    """``host``, ``template`` and ``rejected`` from rows with ``blocked`` (1, 0, or NULL if unknown)."""
-    counts = labelled.groupBy("host", "template").agg(F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
-    siblings = Window.partitionBy("host", F.regexp_replace("template", "[^/]+", "*"))  # few: fixed segments are frequent ones
-    pooled = counts.withColumns({"all_n": F.sum("n").over(siblings), "all_bad": F.sum("bad").over(siblings)})
+    """``host``, ``template`` and ``rejected`` from rows with ``varying`` and ``blocked`` (1, 0, or NULL if unknown)."""
+    known = labelled.withColumn("shape", F.regexp_replace("template", "[^/]+", "*"))
+    rows = known.groupBy("host", "shape", "template", "varying").agg(F.count("blocked").alias("pages"), F.sum("blocked").alias("blocked"))
+    rows = written(rows, "url_examples")
+
+    def examples(*keys: str) -> DataFrame:
+        """How many examples there are per ``keys``, and how many of them are blocked."""
+        sums = rows.groupBy(*keys, "varying").agg(F.sum("pages").alias("pages"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
+        n = F.when(F.col("varying").isNull(), F.col("pages")).otherwise(F.least("pages", F.lit(1)))
+        bad = F.when(F.col("pages") > 0, n * F.col("blocked") / F.col("pages")).otherwise(0.0)
+        return sums.groupBy(*keys).agg(F.sum(n).alias("n"), F.sum(bad).alias("bad"))
+
+    counts = examples("host", "shape", "template")
+    siblings = examples("host", "shape").withColumnsRenamed({"n": "all_n", "bad": "all_bad"})
+    pooled = counts.join(siblings, ["host", "shape"])
     share = (F.col("all_bad") + 1) / (F.col("all_n") + 2)
     distance = F.abs(F.col("bad") - F.col("n") * share) / F.sqrt(F.greatest(F.col("n"), F.lit(1)) * share * (1 - share))
     merged = (F.col("n") > 0) & (distance <= SIMILAR)
