@@ -8,8 +8,8 @@
 3. Places where the lists intersect are compared with the document word by word,
    which decides. A window that occurs marks all its words as hit.
 
-The same index answers proximity searches: items whose rarest terms stand close
-together in a document, in any order.
+The same index answers proximity searches: items of which some stretch has its
+rarest terms close together in a document, in any order.
 
 Everything is DataFrame functions and joins. The small benchmark side is stored
 first, so Spark knows its size and broadcasts it only below its own threshold.
@@ -26,7 +26,7 @@ from epipanel.sources.storage import written
 WINDOW = 10
 #: Rarest terms of a window whose lists are intersected.
 LOOKUPS = 2
-#: Rarest terms of an item, and the words within which they count as close.
+#: Rarest terms of a stretch, and the words within which they count as close; no stretch is longer.
 NEAR_TERMS, NEAR_SPAN = 4, 30
 
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -117,13 +117,22 @@ def phrase_matches(
 
 
 def proximity_matches(items: DataFrame, index: DataFrame, ranked: DataFrame, span: int = NEAR_SPAN) -> DataFrame:
-    """``id`` and ``item_id`` where the item's rarest terms all stand within ``span`` words."""
-    distinct = ranked.groupBy("item", "term").agg(F.first("n").alias("n"))
-    order = Window.partitionBy("item").orderBy("n", "term")
-    keys = distinct.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEAR_TERMS)
-    sizes = keys.groupBy("item").agg(F.count(F.lit(1)).alias("wanted"))
-    keys = written(keys.select("item", "term").join(sizes, "item"), "benchmark_near_terms")
-    ahead = Window.partitionBy("id", "item").orderBy("position").rangeBetween(0, span - 1)
+    """``id`` and ``item_id`` where the rarest terms of a stretch of the item all stand within ``span`` words.
+
+    An item is cut into even stretches of at most ``span`` words. Terms that no
+    document has are left out. If that leaves fewer than ``NEAR_TERMS``, they must
+    be most of the stretch's terms, or a few common words would match anywhere.
+    """
+    size = F.count(F.lit(1)).over(Window.partitionBy("item"))
+    stretch = F.floor(F.col("offset") * F.ceil(size / span) / size)
+    distinct = ranked.withColumn("stretch", stretch).groupBy("item", "stretch", "term").agg(F.first("n").alias("n"))
+    whole = Window.partitionBy("item", "stretch")
+    keys = distinct.withColumns(
+        {"rank": F.row_number().over(whole.orderBy(F.col("n") == 0, "n", "term")), "known": F.count_if(F.col("n") > 0).over(whole), "terms": F.count(F.lit(1)).over(whole)}
+    )
+    keys = keys.where((F.col("n") > 0) & (F.col("rank") <= NEAR_TERMS) & ((F.col("known") >= NEAR_TERMS) | (2 * F.col("known") > F.col("terms"))))
+    keys = written(keys.select("item", "stretch", "term", F.least("known", F.lit(NEAR_TERMS)).alias("wanted")), "benchmark_near_terms")
+    ahead = Window.partitionBy("id", "item", "stretch").orderBy("position").rangeBetween(0, span - 1)
     close = index.join(keys, "term").withColumn("met", F.size(F.collect_set("term").over(ahead)))
     return close.where("met = wanted").select("id", "item").distinct().join(items.select("item", "item_id"), "item")
 
@@ -136,8 +145,8 @@ def contamination(
     ``benchmark`` has ``item_id`` and ``text``. An item shorter than ``window``
     words matches as a whole. Returns ``id_col``, ``n_words``, ``n_hit``,
     ``n_items``, ``items_sha256`` (of the sorted ids, joined by commas),
-    ``contaminated`` and ``n_near`` (items whose rarest terms stand close
-    together). NULL texts have no words; documents without an id are counted but
+    ``contaminated`` and ``n_near`` (items with a stretch whose rarest terms stand
+    close together). NULL texts have no words; documents without an id are counted but
     not searched, and rows that share an id share one verdict. Items without an
     id count under an empty one. Other columns are not read.
     """

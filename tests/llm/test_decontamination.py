@@ -58,6 +58,16 @@ def test_close_terms_without_the_passage(spark):
     assert found == {1: (1, False), 2: (0, False)}
 
 
+def test_long_items_and_unknown_words_are_near(spark):
+    """Whole copies of items of any length, and an item with a word that no document has."""
+    items = [(str(n), " ".join(f"t{n}x{i}" for i in range(n))) for n in (1, 3, 30, 31, 59, 100)]
+    rows = [(n, f"before {text} after") for n, (_, text) in enumerate(items)]
+    rows += [(10, "one x two x three x four x five"), (11, "five " + "x " * 40 + "one two three four")]
+    benchmark = spark.createDataFrame([*items, ("q", "one two three four five nowhere"), ("r", "x unseen1 unseen2 unseen3")], "item_id string, text string")
+    found = {r.doc_id: r.n_near for r in contamination(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert found == {n: 1 for n in range(len(items))} | {10: 1, 11: 0}
+
+
 def test_clean_documents_stay_with_all_columns(spark):
     benchmark = spark.createDataFrame([("q", "a b c")], "item_id string, text string")
     documents = spark.createDataFrame(
