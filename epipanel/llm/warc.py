@@ -17,6 +17,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +30,9 @@ _HIDDEN = re.compile(r"<(script|style|noscript|template)\b|<!--", re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|title|head|body|pre|blockquote)\b[^<>]*>", re.I)
 _TAG = re.compile(r"</?[a-zA-Z!?][^<>]*>")
 _CHARSET = re.compile(r"charset=[\"']?([A-Za-z0-9_-]+)")
+_CHUNK = re.compile(rb"([0-9A-Fa-f]+)[\x20\t]*(?:;[^\r\n]*)?\r\n")
+_GZIP = b"\x1f\x8b"
+_BINARY = re.compile(rb"[\x00-\x08\x0e-\x1a\x1c-\x1f]")
 
 
 def digest(content: bytes) -> str:
@@ -63,31 +67,58 @@ def parse(record: bytes) -> tuple[Headers, bytes] | None:
 
 
 def _unchunked(body: bytes) -> bytes:
+    """The joined chunks up to a fault; a body that has no chunks, as some archives store it, stays as it is."""
     parts, at = [], 0
-    while (end := body.find(b"\r\n", at)) >= 0:
-        try:
-            size = int(body[at:end].split(b";")[0], 16)
-        except ValueError:
+    while size := _CHUNK.match(body, at):
+        start, end = size.end(), size.end() + int(size[1], 16)
+        if not parts and end > start and body[end : end + 2] not in (b"\r\n", b"\r", b""):
+            return body
+        parts.append(body[start:end])
+        if end == start:
             break
-        if size <= 0:
+        at = end + 2
+    return b"".join(parts) if parts else body
+
+
+def _decompressed(body: bytes, form: int) -> tuple[bool, bytes]:
+    """Whether a whole member was read, and the content of all members up to the first fault.
+
+    ``form`` is zlib's ``wbits``.
+    """
+    parts, whole, at = [], False, 0
+    opened = zlib.decompressobj(form)
+    while at < len(body):
+        piece, before = body[at : at + 65536], opened.copy()
+        try:
+            parts.append(opened.decompress(piece))
+        except zlib.error:
+            with suppress(zlib.error):
+                for i in range(len(piece)):  # byte by byte, to keep all that precedes the fault
+                    parts.append(before.decompress(piece[i : i + 1]))
             break
-        parts.append(body[end + 2 : end + 2 + size])
-        at = end + size + 4
-    return b"".join(parts)
+        at += len(piece) - len(opened.unused_data)
+        if opened.eof:
+            whole = True
+            if body[at : at + 2] != _GZIP:
+                break
+            opened = zlib.decompressobj(form)
+    return whole, b"".join(parts)
 
 
 def decoded_body(headers: Headers, body: bytes) -> bytes:
-    """The body without transfer and content encoding; broken gzip data is cut at the fault."""
+    """The body without transfer and content encoding; broken compressed data is cut at the fault.
+
+    Archives may keep the headers of an encoding that they have already undone;
+    such a body stays as it is.
+    """
     if "chunked" in _value(headers, "Transfer-Encoding").lower():
         body = _unchunked(body)
     if _value(headers, "Content-Encoding").lower() in ("gzip", "x-gzip", "deflate"):
-        opened = zlib.decompressobj(47)
-        parts = []
-        try:
-            parts += [opened.decompress(body[i : i + 65536]) for i in range(0, len(body), 65536)]
-        except zlib.error:
-            pass
-        body = b"".join(parts)
+        whole, content = _decompressed(body, 47)
+        if not whole and not body.startswith(_GZIP):  # deflate is also sent without zlib's header
+            whole, content = max((whole, content), _decompressed(body, -15), key=lambda found: (found[0], len(found[1])))
+        if whole or _BINARY.search(body):
+            body = content
     return body
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import gzip
+import random
+import zlib
 
-from epipanel.llm.warc import derivative_records, digest, parse, plain_text, serialise
+from epipanel.llm.warc import decoded_body, derivative_records, digest, parse, plain_text, serialise
 
 PAGE = "<html><head><title>A &amp; B</title><style>p{}</style></head><body><!-- no --><p>One <b>two</b></p>1 < 2<script>x('<p>')</script><br>é</body>"
 
@@ -49,6 +51,29 @@ def test_links_headers_digests_and_text(spark):
     assert "http-header-x-served-by: cache\r\n" in metadata and f"source-payload-digest: {digest(PAGE.encode())}\r\n" in metadata
 
 
+def test_encoded_bodies_keep_their_text():
+    """The faults are put into the data for the test."""
+    draw = random.Random(5)
+    text = " ".join(str(draw.random()) for _ in range(40_000)).encode()
+    packed, raw = gzip.compress(text), zlib.compressobj(wbits=-15)
+    bare = raw.compress(text) + raw.flush()
+    fault = len(packed) - 1000
+    for encoding, body in (("gzip", packed), ("deflate", zlib.compress(text)), ("deflate", bare), ("gzip", text), ("deflate", text)):
+        assert decoded_body([("Content-Encoding", encoding)], body) == text
+    assert decoded_body([("Content-Encoding", "gzip")], packed + gzip.compress(b"more") + packed + b"\0" * 9) == text + b"more" + text
+    assert decoded_body([("Content-Encoding", "gzip")], packed[:-8] + b"\0" * 8) == text
+    for body in (packed[:fault], packed[:fault] + b"\xff" * 1000):
+        assert decoded_body([("Content-Encoding", "gzip")], body)[: len(text) - 5000] == text[:-5000]
+
+
+def test_bodies_without_chunks_stay():
+    chunked = [("Transfer-Encoding", "chunked")]
+    for body in (b"<p>one\r\ntwo", b"plain", b"", b"5\r\nfive lines\r\n"):
+        assert decoded_body(chunked, body) == body
+    for body, text in ((b"0\r\n\r\n", b""), (b"3\r\nabc\r\n2 \r\nde\r\n0\r\n\r\n", b"abcde"), (b"3\r\nabc\r\n9\r\nde", b"abcde")):
+        assert decoded_body(chunked, body) == text
+
+
 def test_empty_table(spark):
     assert derivative_records(spark.createDataFrame([], "record binary")).count() == 0
 
