@@ -101,19 +101,22 @@ def tokens(region: str) -> list[tuple[int, int]]:
     return [(m.start() - (m.start() > 0 and region[m.start() - 1] in "+("), m.end()) for m in _TOKEN.finditer(region)]
 
 
-def features(span: str, before: str) -> tuple[str, ...]:
-    """What is known of a whole candidate span and the word before its region."""
+def features(span: str, before: str, whole_region: bool) -> tuple[str, ...]:
+    """What is known of a whole candidate span, the word before its region, and whether it fills the region.
+
+    Words are not counted, as an address may have any number of them.
+    """
     parts = _TOKEN.findall(span)
     digits = _NOT_DIGITS.sub("", span)
     signs = "".join(sorted(set(_TOKEN.sub("", span))))
     whole = digits == "".join(parts)
-    named = [f"parts {len(parts)}", f"signs {signs}", f"numbers {whole}", f"before {before}"]
+    named = [f"numbers {whole}", f"before {before}"]
     if whole:
-        named += [f"digits {len(digits)}", f"lengths {'-'.join(str(len(p)) for p in parts)}", f"plus {span[0] == '+'} {len(digits) // 3}"]
+        named += [f"parts {len(parts)}", f"signs {signs}", f"digits {len(digits)}", f"lengths {'-'.join(str(len(p)) for p in parts)}", f"plus {span[0] == '+'} {len(digits) // 3}"]
         named.append(f"octets {len(parts) == 4 and signs == '.' and _octets(parts)}")
         named.append(f"luhn {13 <= len(digits) <= 19 and luhn(digits)}")
     else:
-        named.append(f"at {'@' in span or bool(_LOOSE_AT.search(span))} {bool(_LOOSE_DOMAIN.fullmatch(parts[-1]) or '.' in span or '(dot)' in span)}")
+        named.append(f"at {'@' in span or bool(_LOOSE_AT.search(span))} {bool(_LOOSE_DOMAIN.fullmatch(parts[-1]) or '.' in span or '(dot)' in span)} {whole_region}")
     return tuple(named)
 
 
@@ -144,15 +147,16 @@ def _example(region: str, before: str) -> tuple[int, list, dict]:
     """A region for training, labelled by the strict patterns."""
     places = tokens(region)
     starts, ends = {a: i for i, (a, _) in enumerate(places)}, {b: i + 1 for i, (_, b) in enumerate(places)}
+    spans = spans_of(len(places))
     entities: dict[tuple[int, int], int] = {}
     taken: set[int] = set()
     for kind, a, b in reversed(strict_matches(region)):  # a phone number goes before a card number
         first, last = starts.get(a, starts.get(a - 1)), ends.get(b)
-        if first is not None and last and last - first <= 8 and not taken & {*range(first, last)}:
+        if first is not None and (first, last) in spans and not taken & {*range(first, last)}:
             entities[first, last] = kind
             taken |= {*range(first, last)}
-    spans = spans_of(len(places))
-    return len(places), [features(region[places[i][0] : places[j - 1][1]], before) for i, j in spans], entities
+    n = len(places)
+    return n, [features(region[places[i][0] : places[j - 1][1]], before, (i, j) == (0, n)) for i, j in spans], entities
 
 
 def loosened(region: str) -> str:
@@ -170,7 +174,8 @@ def learn(scanned: DataFrame, examples: int = EXAMPLES) -> dict[str, list[float]
     no weights, and then nothing is added to the strict matches.
     """
     rows = scanned.select((F.size("matches") > 0).alias("hit"), F.explode("regions").alias("r")).select("hit", "r.region", "r.before")
-    short = rows.where("length(region) <= 80")
+    # strict patterns can't label an address with "(at)", so it would teach that there is none
+    short = rows.where((F.length("region") <= 80) & ~F.col("region").rlike(_LOOSE_AT.pattern))
     drawn = []
     for hit in (True, False):
         drawn += short.where(F.col("hit") == hit).orderBy(F.xxhash64("region"), "before").limit(examples // 2).collect()
@@ -189,17 +194,19 @@ def learn(scanned: DataFrame, examples: int = EXAMPLES) -> dict[str, list[float]
 
 
 def _decoded(scanned: DataFrame, weights: dict[str, list[float]], id_col: str) -> DataFrame:
-    def added(region: dict, known: list[Found], score: Callable[[str, str], tuple]) -> Iterator[Found]:
+    def added(region: dict, known: list[Found], score: Callable[[str, str, bool], tuple]) -> Iterator[Found]:
         text, places = region["region"], tokens(region["region"])
-        for i, j, kind in best_segmentation(len(places), lambda i, j: score(text[places[i][0] : places[j - 1][1]], region["before"])):
+        n = len(places)
+        scored = lambda i, j: score(text[places[i][0] : places[j - 1][1]], region["before"], (i, j) == (0, n))
+        for i, j, kind in best_segmentation(n, scored):
             start, end = region["start"] + places[i][0], region["start"] + places[j - 1][1]
             if all(end <= a or b <= start for _, a, b in known):
                 yield kind, start, end
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(maxsize=100_000)
-        def score(span: str, before: str) -> tuple[float, ...]:
-            rows = [weights[f] for f in features(span, before) if f in weights]
+        def score(span: str, before: str, whole_region: bool) -> tuple[float, ...]:
+            rows = [weights[f] for f in features(span, before, whole_region) if f in weights]
             return tuple(map(sum, zip(*rows, strict=True))) if rows else ()
 
         written = lambda spans: ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)

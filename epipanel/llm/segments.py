@@ -1,7 +1,7 @@
 """A semi-Markov conditional random field over short runs of tokens.
 
-A segmentation covers a region with entities of up to ``MAX_TOKENS`` tokens and
-single tokens outside. Features describe a whole candidate span, not its tokens,
+A segmentation covers a region with entities and single tokens outside. An entity
+has up to ``MAX_TOKENS`` tokens, or is the whole region, however long. Features describe a whole candidate span, not its tokens,
 and dynamic programming over all segmentations finds boundaries and types
 together. Weights maximise the likelihood of labelled segmentations.
 """
@@ -13,15 +13,17 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-#: Tokens of the longest entity.
-MAX_TOKENS = 8
+#: Tokens of the longest entity within a region; a card number can be 19 single digits.
+MAX_TOKENS = 20
 
 Span = tuple[int, int]  # first token, and the one after the last
 
 
 def spans_of(n: int) -> list[Span]:
     """All spans that an entity may take in a region of ``n`` tokens."""
-    return [(i, j) for i in range(n) for j in range(i + 1, min(n, i + MAX_TOKENS) + 1)]
+    whole = [(0, n)] if n > MAX_TOKENS else []
+    first = [(0, j) for j in range(1, min(n, MAX_TOKENS) + 1)]
+    return first + whole + [(i, j) for i in range(1, n) for j in range(i + 1, min(n, i + MAX_TOKENS) + 1)]
 
 
 def best_segmentation(n: int, score: Callable[[int, int], Sequence[float]]) -> list[tuple[int, int, int]]:
@@ -29,7 +31,8 @@ def best_segmentation(n: int, score: Callable[[int, int], Sequence[float]]) -> l
     best, back = [0.0] * (n + 1), [None] * (n + 1)
     for j in range(1, n + 1):
         best[j] = best[j - 1]
-        for i in range(max(0, j - MAX_TOKENS), j):
+        starts = range(max(0, j - MAX_TOKENS), j)
+        for i in (0, *starts) if j == n > MAX_TOKENS else starts:
             for kind, value in enumerate(score(i, j)):
                 if best[i] + value > best[j]:
                     best[j], back[j] = best[i] + value, (i, kind)

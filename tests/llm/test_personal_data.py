@@ -50,6 +50,20 @@ def test_looser_forms_are_added(spark):
     assert sum(found[i].n_added for i in range(400)) == 0
 
 
+def test_long_addresses_are_found_whole(spark):
+    draw = random.Random(8)
+    rows = [(i, f"call +49 30 {draw.randint(10**6, 10**7 - 1)} or write user{i}@mail.site.example today") for i in range(200)]
+    longer = [
+        "anna.maria (at) mail (dot) uni-bonn (dot) de",
+        "a.b-c_d+e (at) f (dot) g-h (dot) i (dot) j (dot) example",
+        "a.b.c.d.e.f.g.h.i.j.k.l.m.n.o.p.q.r.s.t.u (at) mail (dot) example",
+        "x (at) example (dot) org",
+    ]
+    rows += [(1000 + i, f"write {address} today") for i, address in enumerate(longer)]
+    found = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[1000 + i] for i in range(len(longer))] == [f"email:6:{6 + len(address)}" for address in longer]
+
+
 def test_best_segmentation_is_the_best_of_all():
     draw = random.Random(1)
 
