@@ -20,14 +20,14 @@ segment, which tasks add up before the shuffle, so one host may hold most pages.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.sources.storage import written
 
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
-#: Levels of the tree; what lies deeper belongs to the last one.
-DEPTH = 4
 #: A fixed segment holds this part of its branch's pages, or this many pages.
 FIXED_SHARE, FIXED_PAGES = 0.05, 50
 #: Standard deviations by which a merged branch may differ from its siblings.
@@ -59,22 +59,33 @@ def path_templates(pages: DataFrame) -> DataFrame:
 
     ``varying`` is the path up to the template's first wildcard, or NULL without one.
     """
-    segments = F.filter(F.split("path", "/", DEPTH + 1), lambda s: s != "")
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
     rows = pages.withColumns({"segments": segments, "template": F.lit(""), "varying": F.lit(None).cast("string")})
-    for level in range(DEPTH):
+    ended, level = [], 0
+    while True:
         rows = written(rows.withColumn("segment", F.get("segments", F.lit(level))), "url_levels")
-        here = rows.where("segment is not null")
-        branches = here.groupBy("host", "template").agg(F.count(F.lit(1)).alias("pages"))
-        counts = here.groupBy("host", "template", "segment").agg(F.count(F.lit(1)).alias("n"))
+        ended.append(rows.where("segment is null").drop("segment", "segments"))
+        rows = rows.where("segment is not null")
+        if rows.isEmpty():
+            return reduce(DataFrame.unionByName, ended)
+        # a branch with a single path has nothing to tell apart further down, so it ends here
+        single = F.min(F.xxhash64("path")) == F.max(F.xxhash64("path"))
+        branches = rows.groupBy("host", "template").agg(F.count(F.lit(1)).alias("pages"), single.alias("single"))
+        counts = rows.groupBy("host", "template", "segment").agg(F.count(F.lit(1)).alias("n"))
         enough = F.greatest(F.lit(2), F.least(FIXED_SHARE * F.col("pages"), F.lit(FIXED_PAGES)))
-        fixed = counts.join(branches, ["host", "template"]).where(F.col("n") >= enough)
-        fixed = fixed.select("host", "template", "segment", F.lit(True).alias("fixed"))
-        step = F.when(F.col("segment").isNull(), "").when(F.col("fixed"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        rows = rows.join(fixed, ["host", "template", "segment"], "left").withColumns(
-            {"template": F.concat("template", step), "varying": F.coalesce("varying", F.when(step == "/*", F.concat("template", F.lit("/"), "segment")))}
-        )
-        rows = rows.drop("segment", "fixed")
-    return rows.drop("segments")
+        known = counts.join(branches, ["host", "template"]).withColumn("fixed", F.col("n") >= enough).where("fixed or single")
+        rows = rows.join(known.select("host", "template", "segment", "fixed", "single"), ["host", "template", "segment"], "left")
+        fixed, single = F.coalesce("fixed", F.lit(False)), F.coalesce("single", F.lit(False))
+        taken = F.slice("segments", level + 1, F.when(single, F.size("segments")).otherwise(1))
+        step = F.array_join(F.transform(taken, lambda s: F.when(fixed, F.concat(F.lit("/"), s)).otherwise("/*")), "")
+        rows = rows.withColumns(
+            {
+                "template": F.concat("template", step),
+                "varying": F.coalesce("varying", F.when(~fixed, F.concat("template", F.lit("/"), "segment"))),
+                "segments": F.when(~single, F.col("segments")).otherwise(F.array().cast("array<string>")),
+            }
+        ).drop("segment", "fixed", "single")
+        level += 1
 
 
 def template_verdicts(labelled: DataFrame) -> DataFrame:
