@@ -5,12 +5,14 @@ Words one edit apart are found without comparing all pairs, by pivotal grams:
 1. Bigrams are ranked by how many words hold them. A word's prefix is its three
    rarest bigrams and whatever ties with the last of them.
 2. Two bigrams of the prefix that don't overlap, the rarest such pair, are the
-   word's pivots, chosen by dynamic programming. One edit spoils at most one of
-   them, so the other one still stands in any word one edit away.
-3. Of two such words, the one whose prefix ends at the rarer bigram has a pivot in
-   the other's prefix. An edit moves it by no more than it changes the length,
-   which makes gram, place and length one join key.
-4. Candidates are verified by their edit distance.
+   word's pivots, chosen by dynamic programming. One edit leaves at least one of
+   them whole: the first if it comes after it, else the second.
+3. Of two words one edit apart, the one whose prefix ends at the rarer bigram has
+   that pivot in the other's prefix. Its place, from the start for the first pivot
+   and from the end for the second, and all letters up to there are the same in
+   both. They make one join key with the length, which changes by one at most.
+4. Candidates are verified, first by the letters they hold, then by their edit
+   distance.
 """
 
 from __future__ import annotations
@@ -24,16 +26,14 @@ from pyspark.sql import functions as F
 from epipanel.sources.storage import written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: A letter of a word once A-Z are lower-cased: 90 of them, so at most 8,100 bigrams.
-LETTER = r"[a-zÀ-ÿ]"
+#: A letter of a word. Once A-Z are lower-cased there are 90, so at most 8,100 bigrams.
+LETTER = r"[A-Za-zÀ-ÿ]"
 #: Fewest letters and occurrences of a word that takes part.
 LENGTH, OCCURRENCES = 6, 5
 #: A form is at least so many times as common as its variant.
 COMMONER = 5
 #: Rarest bigrams of a prefix, and pivots among them, for words one edit apart.
 PREFIX, PIVOTS = 3, 2
-#: How one edit changes a word's length and the place of a bigram that it leaves whole.
-SHIFTS = ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))
 
 
 def word_runs(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -41,9 +41,10 @@ def word_runs(documents: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Words are whole runs of letters with A-Z lower-cased. NULL texts have none.
     """
-    text = F.translate(text_col, UPPER, LOWER)
-    runs = F.regexp_extract_all(text, F.lit(f"{LETTER}{{{LENGTH},}}"), F.lit(0))
-    return documents.select(F.col(id_col).alias("id"), F.explode(runs).alias("word"))
+    runs = F.regexp_extract_all(text_col, F.lit(f"{LETTER}{{{LENGTH},}}"), F.lit(0))
+    run = F.col("run")
+    lower = F.when(run.rlike("[A-Z]"), F.translate(run, UPPER, LOWER)).otherwise(run)
+    return documents.select(F.col(id_col).alias("id"), F.explode(runs).alias("run")).select("id", lower.alias("word"))
 
 
 def word_counts(occurrences: DataFrame) -> DataFrame:
@@ -52,8 +53,8 @@ def word_counts(occurrences: DataFrame) -> DataFrame:
     return words.where(F.col("n") >= OCCURRENCES)
 
 
-def pivots(prefix: list[tuple[int, int]]) -> set[int]:
-    """Places of the ``PIVOTS`` bigrams with the smallest ranks in all that don't overlap.
+def pivots(prefix: list[tuple[int, int]]) -> tuple[int, ...]:
+    """Places, in order, of the ``PIVOTS`` bigrams with the smallest ranks in all that don't overlap.
 
     ``prefix`` has the place and rank of each bigram, in order of place.
     """
@@ -63,57 +64,51 @@ def pivots(prefix: list[tuple[int, int]]) -> set[int]:
         before = next((j for j in range(i, 0, -1) if prefix[j - 1][0] < at - 1), 0)
         taken = [(cost + rank, (*places, at)) for cost, places in choices[before]]
         choices.append([(0, ()), *(min(choices[i][k], taken[k - 1]) for k in range(1, PIVOTS + 1))])
-    return set(choices[-1][PIVOTS][1])
+    return choices[-1][PIVOTS][1]
 
 
 def _prefixes(words: DataFrame, ranks: dict[str, int]) -> DataFrame:
-    """A row per bigram of each word's prefix, with its place and whether it is a pivot.
+    """A row per bigram of each word's prefix, with its ``place`` and which pivot it is, from 0, or NULL.
 
-    ``last`` is the rank at which the prefix ends.
+    ``last`` is the rank at which the prefix ends, and ``held`` has a bit for each letter in the word.
     """
     shared = words.sparkSession.sparkContext.broadcast(ranks)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = shared.value
         for batch in batches:
-            source, grams, places, ends, chosen = [], [], [], [], []
+            source, rows = [], []
             for i, word in enumerate(batch.column(0).to_pylist()):
                 own = [ranks[word[at : at + 2]] for at in range(len(word) - 1)]
                 last = sorted(own)[PREFIX - 1]
                 prefix = [(at, rank) for at, rank in enumerate(own) if rank <= last]
-                best = pivots(prefix)
-                for at, rank in prefix:
-                    source.append(i)
-                    grams.append(rank)
-                    places.append(at)
-                    ends.append(last)
-                    chosen.append(at in best)
+                chosen = {at: k for k, at in enumerate(pivots(prefix))}
+                held = sum({1 << ord(letter) % 63 for letter in word})
+                rows += [(last, held, at, chosen.get(at)) for at, _ in prefix]
+                source += [i] * len(prefix)
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [
-                    *batch.take(pa.array(source, pa.int32())).columns,
-                    *[pa.array(x, pa.int32()) for x in (grams, places, ends)],
-                    pa.array(chosen, pa.bool_()),
-                ],
-                names=["word", "n", "gram", "place", "last", "pivot"],
+                [*batch.take(pa.array(source, pa.int32())).columns, *[pa.array(x, pa.int64()) for x in columns]],
+                names=["word", "n", "last", "held", "place", "pivot"],
             )
 
-    return words.mapInArrow(per_batch, "word string, n long, gram int, place int, last int, pivot boolean")
+    return words.mapInArrow(per_batch, "word string, n long, last long, held long, place long, pivot long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """Each pair of words one edit apart, in both directions: ``word``, ``n``, ``near`` and ``near_n``."""
     grams = words.select(F.explode(F.expr("transform(sequence(1, length(word) - 1), i -> substring(word, i, 2))")).alias("gram"))
     counts = grams.groupBy("gram").count().orderBy("count", "gram").collect()  # bounded by the alphabet
-    prefixes = _prefixes(words, {gram: rank for rank, (gram, _) in enumerate(counts)})
-    prefixes = written(prefixes.withColumn("length", F.length("word")), "word_prefixes")
-    shifts = F.array(*[F.struct(F.lit(longer).alias("longer"), F.lit(later).alias("later")) for longer, later in SHIFTS])
-    moved = prefixes.where("pivot").select("*", F.inline(shifts))
-    probes = moved.selectExpr("word", "n", "last", "gram", "place + later as place", "length + longer as length")
-    held = prefixes.selectExpr("word as near", "n as near_n", "last as near_last", "gram", "place", "length")
-    one_edit = F.levenshtein("word", "near", 1) == 1
-    found = probes.join(held, ["gram", "place", "length"]).where((F.col("last") <= F.col("near_last")) & one_edit)
-    pairs = found.select("word", "n", "near", "near_n")
-    return pairs.union(pairs.select("near", "near_n", "word", "n")).distinct()
+    prefixes = written(_prefixes(words, {gram: rank for rank, (gram, _) in enumerate(counts)}), "word_prefixes")
+    sides = "inline(array(struct(0 as side, left(word, place + 2) as letters), struct(1 as side, substr(word, place + 1) as letters)))"
+    keyed = prefixes.select("word", "n", "last", "held", "pivot", F.length("word").alias("length"), F.expr(sides))
+    lengths = F.explode(F.expr("sequence(length - 1, length + 1)"))
+    probes = keyed.where("pivot = side").select("word", "n", "last", "held", "side", "letters", lengths.alias("length"))
+    others = keyed.selectExpr("word as near", "n as near_n", "last as near_last", "held as near_held", "side", "letters", "length")
+    likely = F.expr("last <= near_last and bit_count(held ^ near_held) <= 2")
+    found = probes.join(others, ["side", "letters", "length"]).where(likely & (F.levenshtein("word", "near", 1) == 1))
+    both_ways = "inline(array(struct(word, n, near, near_n), struct(near as word, near_n as n, word as near, n as near_n)))"
+    return found.select(F.expr(both_ways)).distinct()
 
 
 def _roots(variants: DataFrame) -> DataFrame:
