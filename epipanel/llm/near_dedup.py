@@ -9,12 +9,14 @@
    minima, and then by their full shingle sets, which alone decide.
 4. Links become groups by alternating large-star and small-star steps.
 
-A bucket can hold a large family of edited copies, so its pairs are not
-enumerated at once. First every document is compared with a few documents drawn
-from its buckets, which joins most of a family into one group. Then the pairs of
-one bucket that still lie in two groups are verified, the likely ones first. What
-these join need not be compared again, and no link that would join two groups is
-lost.
+A bucket can hold a large family, so its pairs are never enumerated. First every
+document is compared with a few documents drawn from its buckets, which joins
+most of a family of edited copies into one group. A bucket that still holds
+several groups may be a family of another kind: pages that share much of their
+text but too little to be linked. Of its documents, only those are paired that
+share one of their rarest shingles. Documents that differ in all of these can't
+be similar enough, so no link is lost, and what such pages have in common isn't
+among them.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.llm.components import connected_components
@@ -37,6 +39,10 @@ SIGNATURE_BITS = 1024
 DEVIATIONS = 4.5
 #: Rounds of comparing with drawn documents, and documents drawn in each.
 ROUNDS, DRAWS = 3, 3
+#: Rows of one bucket or shingle that are joined in one place; more are split.
+TOGETHER = 256
+#: Groups among which the documents that hold one shingle are spread to meet its count.
+SALTS = 8
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(0, 2**63, SIGNATURE_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -104,11 +110,29 @@ def full_sets(documents: DataFrame, words: int) -> DataFrame:
     return documents.mapInArrow(per_batch, "id long, shingles array<long>, bits array<long>")
 
 
+def _parts(n: str) -> Column:
+    """Into how many parts ``n`` rows with one key are split."""
+    return F.ceil(F.col(n) / TOGETHER).cast("int")
+
+
+def _part(n: str, *seed: int) -> Column:
+    """The part of the row with this ``id``, another one for each seed."""
+    return F.pmod(F.xxhash64("id", *map(F.lit, seed)), _parts(n)).cast("int")
+
+
+def _every_part(n: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), _parts(n) - 1))
+
+
 def _drawn_pairs(members: DataFrame, groups: DataFrame, masks: list[int]) -> DataFrame:
-    """Each document with a few documents of its buckets, where these lie in other groups."""
+    """Each document with a few documents of its buckets, where these lie in other groups.
+
+    Large buckets are split anew for each draw, so that no document is everyone's partner.
+    """
+    dealt = members.withColumn("part", _part("n", masks[0]))
     draws = [F.min(F.col("id").bitwiseXOR(F.lit(m))).alias(f"draw{i}") for i, m in enumerate(masks)]
-    drawn = members.groupBy("bucket").agg(*draws)
-    best = members.join(drawn, "bucket").groupBy("id").agg(*[F.min(f"draw{i}").alias(f"draw{i}") for i in range(len(masks))])
+    drawn = dealt.groupBy("bucket", "part").agg(*draws)
+    best = dealt.join(drawn, ["bucket", "part"]).groupBy("id").agg(*[F.min(f"draw{i}").alias(f"draw{i}") for i in range(len(masks))])
     partners = F.array_distinct(F.array(*[F.col(f"draw{i}").bitwiseXOR(F.lit(m)) for i, m in enumerate(masks)]))
     return (
         best.select(F.col("id").alias("a"), F.explode(partners).alias("b"))
@@ -118,44 +142,66 @@ def _drawn_pairs(members: DataFrame, groups: DataFrame, masks: list[int]) -> Dat
     )
 
 
-def _crossing_pairs(members: DataFrame, groups: DataFrame, cards: DataFrame, percent: int, slack: float) -> DataFrame:
-    """All pairs of a bucket that lie in two groups and whose signatures agree enough.
-
-    ``slack`` is by how many standard deviations a signature may fall below the
-    wanted similarity.
+def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in more than one ``group``, with the ``largest`` of these.
 
-    One side of the join leaves out each bucket's largest group, so the members
-    of a family that has already come together are not paired with each other.
+    ``n`` is how many rows have the key.
     """
-    placed = members.join(groups, "id")
-    sizes = placed.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n"))
-    open_buckets = (
-        sizes.groupBy("bucket")
-        .agg(F.max(F.struct("n", "group")).alias("top"), F.count(F.lit(1)).alias("groups"))
+    sizes = rows.groupBy(key, "n", "group").agg(F.count(F.lit(1)).alias("members"))
+    several = (
+        sizes.groupBy(key, "n")
+        .agg(F.max(F.struct("members", "group")).alias("top"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1")
-        .select("bucket", F.col("top.group").alias("largest"))
+        .select(key, F.col("top.group").alias("largest"), _every_part("n").alias("part"))
     )
-    rows = placed.join(open_buckets, "bucket").join(cards, "id")
+    return rows.withColumn("part", _part("n")).join(several, [key, "part"])
 
-    def side(name: str) -> DataFrame:
-        columns = ("id", "group", "size", "bands", "bits")
-        return rows.select("bucket", "band", "largest", *[F.col(c).alias(f"{c}_{name}") for c in columns])
 
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each document by which all similar ones can be found, with how many documents have them.
+
+    A similar document has at least ``percent`` % of the shingles. So it has one
+    of the rarest of them, if these are one more than it may lack. Shingles that
+    no other document has are the rarest, and aren't returned.
+    """
+    held = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    salted = held.withColumn("salt", F.pmod("id", F.lit(SALTS)).cast("int")).join(
+        common.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), ["shingle", "salt"]
+    )
+    document = Window.partitionBy("id")
+    own = F.col("size") - F.count(F.lit(1)).over(document)
+    may_lack = F.floor(F.col("size") * (100 - percent) / 100)
+    nth = F.row_number().over(document.orderBy("n", "shingle"))
+    return salted.select("id", "shingle", "n", (nth + own <= may_lack + 1).alias("rare")).where("rare").drop("rare")
+
+
+def _crossing_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents from two groups that may be similar enough.
+
+    They share a rare shingle, and their signatures agree. One side of the join
+    leaves out the largest group that has the shingle, so the members of a family
+    that has already come together are not paired with each other.
+    """
+    crowded = _in_several_groups(members.join(groups, "id"), "bucket").select("id").distinct()
+    rare = written(_rarest_shingles(sets.join(crowded, "id", "left_semi"), percent), "near_rare_shingles")
+    every = _in_several_groups(rare.join(groups, "id"), "shingle")
+    few = every.where("group <> largest").drop("part").withColumn("part", _every_part("n"))
+    side = lambda rows, name: rows.select("shingle", "part", F.col("id").alias(name), F.col("group").alias(f"group_{name}"), "largest")
+    apart = F.expr("group_a <> group_b and (group_b = largest or a < b)")
+    pairs = side(few, "a").join(side(every, "b").drop("largest"), ["shingle", "part"]).where(apart)
+    pairs = pairs.select("a", "b", "group_a", "group_b").distinct()
+
+    cards = sets.select("id", F.size("shingles").alias("size"), "bits")
+    for name in ("a", "b"):
+        pairs = pairs.join(cards.toDF(name, f"size_{name}", f"bits_{name}"), name)
     share = (1 + percent / 100) / 2  # of equal bits, as other minima agree on every second bit
-    most = SIGNATURE_BITS * (1 - share) + slack * (SIGNATURE_BITS * share * (1 - share)) ** 0.5
+    most = SIGNATURE_BITS * (1 - share) + DEVIATIONS * (SIGNATURE_BITS * share * (1 - share)) ** 0.5
     unequal = F.aggregate(
         F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
     )
-    met_before = F.expr("arrays_overlap(slice(bands_a, 1, band), slice(bands_b, 1, band))")
-    few = side("a").where("group_a <> largest")
-    every = side("b").drop("band", "largest")
-    wanted = (
-        F.expr("group_a <> group_b and (group_b = largest or id_a < id_b)")
-        & F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-        & ~met_before
-        & (unequal <= most)
-    )
-    return few.join(every, "bucket").where(wanted).selectExpr("id_a as a", "id_b as b", "group_a", "group_b")
+    alike = F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)") & (unequal <= most)
+    return pairs.where(alike).select("a", "b", "group_a", "group_b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -186,20 +232,17 @@ def near_duplicate_groups(
     filled = known.where("n_shingles > 0 and id is not null")
     leaders = filled.groupBy("n_shingles", "fingerprint", "bands").agg(F.min("id").alias("id"))
     banded = leaders.select("id", F.posexplode("bands").alias("band", "bucket"))
-    crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = written(banded.join(crowded, "bucket"), "near_buckets")
     candidates = members.select("id").distinct()
     sets = written(full_sets(texts.join(candidates, "id", "left_semi"), words), "near_sets")
-    cards = sets.select("id", F.size("shingles").alias("size"), "bits").join(
-        known.select("id", "bands"), "id"
-    )
 
     groups = candidates.select("id", F.col("id").alias("group"))
-    for masks, slack in [*((m, None) for m in _MASKS), (None, 0.0), (None, DEVIATIONS)]:
+    for masks in [*_MASKS, None]:
         if masks:
             pairs = _drawn_pairs(members, groups, masks)
         else:
-            pairs = _crossing_pairs(members, groups, cards, percent, slack)
+            pairs = _crossing_pairs(members, groups, sets, percent)
         joined = connected_components(_confirmed(pairs, sets, percent))
         merged = groups.join(joined.toDF("group", "component"), "group", "left")
         groups = written(merged.select("id", F.coalesce("component", "group").alias("group")), "near_groups")
