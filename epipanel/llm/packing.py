@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -44,6 +45,10 @@ OWN_SEQUENCES = 36
 #: How the vocabulary's authors split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space (by Unicode's definition) so long that they are set apart before that split.
+LONG = 50_000
+LONG_BLANK = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG},}}")
+
 
 def _byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary file."""
@@ -53,11 +58,11 @@ def _byte_letters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a JSON vocabulary text.
+def load_tokenizer(vocabulary: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """The byte-level BPE of a JSON vocabulary text, and one that takes a text as a single word.
 
-    It gives the ids that the ``tokenizers`` library gives for the same file,
-    several times faster.
+    The first gives the ids that the ``tokenizers`` library gives for the same
+    file, several times faster.
     """
     content = json.loads(vocabulary)
     special = {x["content"]: x["id"] for x in content["added_tokens"]}
@@ -65,12 +70,27 @@ def load_tokenizer(vocabulary: str) -> tiktoken.Encoding:
     ranks = {
         bytes(letters[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special
     }
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return tuple(
+        tiktoken.Encoding(f"byte_bpe_{name}", pat_str=split, mergeable_ranks=ranks, special_tokens=special)
+        for name, split in (("text", SPLIT), ("word", "(?s:.+)"))
+    )
 
 
-def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """The ids of one text with the closing separator."""
-    return np.append(encoding.encode_to_numpy(text, allowed_special="all"), SEPARATOR).astype("<u4")
+def token_ids(tokenizer: tuple[tiktoken.Encoding, tiktoken.Encoding], text: str) -> np.ndarray:
+    """The ids of one text with the closing separator.
+
+    The split looks ahead from every place of a run of white space, which a run
+    of a million exhausts. Such a run is a word of its own, but for its last
+    character, which belongs to what follows if anything does.
+    """
+    encoding, word = tokenizer
+    ids, at = [], 0
+    for run in LONG_BLANK.finditer(text) if len(text) >= LONG else ():
+        last = run.end() == len(text) or text.startswith(tuple(encoding.special_tokens_set), run.end())
+        end = run.end() if last else run.end() - 1
+        ids += [encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"), word.encode_ordinary(text[run.start() : end])]
+        at = end
+    return np.concatenate([*ids, encoding.encode_to_numpy(text[at:], allowed_special="all"), [SEPARATOR]]).astype("<u4")
 
 
 def tokenised(documents: DataFrame, vocabulary: str, id_col: str, text_col: str, window: int) -> DataFrame:
@@ -82,7 +102,7 @@ def tokenised(documents: DataFrame, vocabulary: str, id_col: str, text_col: str,
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_tokenizer(shared.value)
+        tokenizer = load_tokenizer(shared.value)
         part = TaskContext.get().partitionId()
         seen = np.zeros(window, np.int64)
         own = 0
@@ -91,7 +111,7 @@ def tokenised(documents: DataFrame, vocabulary: str, id_col: str, text_col: str,
             for i in range(len(texts)):
                 text = texts[i].as_py() or ""
                 if text not in known:
-                    ids = token_ids(encoding, text)
+                    ids = token_ids(tokenizer, text)
                     whole = len(ids) // window
                     checks = [zlib.crc32(ids[k * window : (k + 1) * window]) for k in range(whole)]
                     known[text] = len(ids), checks, ids[whole * window :].tobytes()
