@@ -246,10 +246,12 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
     """For rows of (``id``, ``bytes``): ``id``, ``start`` and ``size`` of stretches to remove; they may overlap."""
     compared = written(compare_pieces(cut_pieces(documents)), "passage_pieces")
     open_pieces = compared.where("anchor is not null")
-    split = open_pieces.groupBy("anchor").agg((F.min("chunk") < F.max("chunk")).alias("split")).where("split")
+    anchor = Window.partitionBy("anchor")
+    several = F.min("chunk").over(anchor) < F.max("chunk").over(anchor)
+    split = open_pieces.select("anchor", "chunk").distinct().withColumn("split", several).where("split")
     blocks = max(1, int((open_pieces.agg(F.sum("size")).first()[0] or 0) // BLOCK_BYTES))
     wanted = (
-        open_pieces.join(split, "anchor", "left")
+        open_pieces.join(split, ["anchor", "chunk"], "left")
         .select(
             "id",
             F.struct(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -12,7 +13,7 @@ import pytest
 
 from epipanel.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
 from epipanel.llm.near_dedup import near_duplicate_groups
-from epipanel.llm.packing import pack, read_vocabulary
+from epipanel.llm.packing import load_tokenizer, pack, read_vocabulary, token_ids
 from epipanel.llm.quality_classifier import classify
 
 SCHEMA = "doc_id long, text string, keep_id string"
@@ -59,8 +60,6 @@ def test_near_copies(spark, rows):
 
 
 def test_packing_is_whole_and_gapless(spark, rows):
-    import os
-
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -76,6 +75,30 @@ def test_packing_is_whole_and_gapless(spark, rows):
     assert pieces.sequence_id.nunique() == -(-pieces.length.sum() // 1024)
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", " \n\t\r", "\u3000 "])
+def test_ids_around_long_runs_of_white_space(blank):
+    from tokenizers import Tokenizer
+
+    tokenizer = load_tokenizer(read_vocabulary())
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    run = "".join(random.Random(2).choices(blank, k=2_000_000))
+    for before, after in [("", ""), ("end.", "Start"), ("7 ", " 'll"), ("<|endoftext|>", "<|endoftext|>"), ("a", "\x1f!" + run + "b")]:
+        text = before + run + after
+        assert token_ids(tokenizer, text).tolist() == [*plain.encode(text, add_special_tokens=False).ids, 0]
+
+
+def test_boilerplate_and_copies_in_split_buckets(spark, monkeypatch):
+    monkeypatch.setattr("epipanel.llm.near_dedup.TOGETHER", 8)
+    draw = random.Random(4)
+    word = lambda: f"u{draw.randrange(10**9)}"
+    shared = [word() for _ in range(60)]
+    pages = [shared + [word() for _ in range(12)] for _ in range(60)]  # 71 % of each pair's shingles
+    copies = [[*page[:-1], word()] for page in pages[:20] for _ in range(4)]
+    rows = [(i, " ".join(page), "clash") for i, page in enumerate([*pages, *copies])]
+    found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), words=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i if i < 60 else (i - 60) // 4 for i, *_ in rows}
+
+
 def test_quality_on_held_out_documents(spark):
     draw = random.Random(1)
     good = lambda: " ".join(draw.choices(["the", "river", "was", "calm,", "and", "people", "walked.", "Later"], k=60))
