@@ -2,6 +2,8 @@
 
 Each response gives a ``metadata`` record with its status, HTTP headers and
 digests, and, if its body is text, a ``conversion`` record with the plain text.
+A body whose encoding can't be undone has no conversion; its metadata name that
+encoding as ``unreadable-encoding``.
 Both name the response in WARC-Refers-To and keep its address and date, and
 their ids follow from the response's id, so a repeated run builds the same
 records. Records are rows with their full serialised form beside the fields that
@@ -11,6 +13,7 @@ queries need; nothing is gathered, so any number of responses can pass.
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import html
 import re
@@ -29,7 +32,9 @@ COLUMNS = ("source_id", "record_id", "warc_type", "target_uri", "date", "content
 _HIDDEN = re.compile(r"<(script|style|noscript|template)\b|<!--", re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|title|head|body|pre|blockquote)\b[^<>]*>", re.I)
 _TAG = re.compile(r"</?[a-zA-Z!?][^<>]*>")
-_CHARSET = re.compile(r"charset=[\"']?([A-Za-z0-9_-]+)")
+_CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+_META_CHARSET = re.compile(rb"<meta\b[^<>]*?\bcharset\s*=\s*[\"']?([\w.:-]+)", re.I)
+_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 _CHUNK = re.compile(rb"([0-9A-Fa-f]+)[\x20\t]*(?:;[^\r\n]*)?\r\n")
 _GZIP = b"\x1f\x8b"
 _BINARY = re.compile(rb"[\x00-\x08\x0e-\x1a\x1c-\x1f]")
@@ -49,6 +54,12 @@ def _value(headers: Headers, name: str) -> str:
     return next((v for k, v in headers if k.lower() == name.lower()), "")
 
 
+def _listed(headers: Headers, name: str) -> list[str]:
+    """The lower-case entries of a header that holds a list, which may be sent in several lines."""
+    entries = ",".join(v for k, v in headers if k.lower() == name.lower()).lower().split(",")
+    return [x.strip() for x in entries if x.strip() not in ("", "identity")]
+
+
 def serialise(headers: Headers, block: bytes) -> bytes:
     """One WARC record; Content-Length is added."""
     lines = ["WARC/1.0", *[f"{k}: {v}" for k, v in headers], f"Content-Length: {len(block)}"]
@@ -105,21 +116,50 @@ def _decompressed(body: bytes, form: int) -> tuple[bool, bytes]:
     return whole, b"".join(parts)
 
 
-def decoded_body(headers: Headers, body: bytes) -> bytes:
-    """The body without transfer and content encoding; broken compressed data is cut at the fault.
+def _inflated(body: bytes) -> bytes:
+    """``body`` without gzip's or deflate's compression, up to a fault in it."""
+    whole, content = _decompressed(body, 47)
+    if not whole and not body.startswith(_GZIP):  # deflate is also sent without zlib's header
+        whole, content = max((whole, content), _decompressed(body, -15), key=lambda found: (found[0], len(found[1])))
+    return content if whole or _BINARY.search(body) else body
+
 
-    Archives may keep the headers of an encoding that they have already undone;
-    such a body stays as it is.
+def decoded_body(headers: Headers, body: bytes) -> tuple[bytes, str | None]:
+    """The body without transfer and content encodings, and the encoding that can't be undone, if any.
+
+    Encodings are undone in reverse order; broken compressed data is cut at the
+    fault. Archives may keep the headers of an encoding that they have already
+    undone; such a body stays as it is.
     """
-    if "chunked" in _value(headers, "Transfer-Encoding").lower():
+    if "chunked" in _listed(headers, "Transfer-Encoding"):
         body = _unchunked(body)
-    if _value(headers, "Content-Encoding").lower() in ("gzip", "x-gzip", "deflate"):
-        whole, content = _decompressed(body, 47)
-        if not whole and not body.startswith(_GZIP):  # deflate is also sent without zlib's header
-            whole, content = max((whole, content), _decompressed(body, -15), key=lambda found: (found[0], len(found[1])))
-        if whole or _BINARY.search(body):
-            body = content
-    return body
+    for encoding in reversed(_listed(headers, "Content-Encoding")):
+        if encoding in ("gzip", "x-gzip", "deflate"):
+            body = _inflated(body)
+        elif _BINARY.search(body):
+            return body, encoding
+    return body, None
+
+
+def decoded_text(content: bytes, content_type: str) -> str:
+    """``content`` as text in the character set of its byte order mark, its header or its page.
+
+    Without any, or with an unknown one, it is UTF-8 where that fits, and else
+    Windows-1252, as browsers take it.
+    """
+    marked = next((name for mark, name in _MARKS.items() if content.startswith(mark)), None)
+    named, own = _CHARSET.search(content_type), _META_CHARSET.search(content)
+    charset = marked or (named and named[1])
+    if not charset and own and not own[1].lower().startswith(b"utf-16"):  # a page in UTF-16 couldn't be searched
+        charset = own[1].decode("ascii", "replace")
+    with suppress(LookupError, UnicodeError):
+        if charset:
+            return content.decode(charset, "replace")
+    try:
+        codecs.getincrementaldecoder("utf-8")().decode(content)  # the last letter may be cut
+    except UnicodeDecodeError:
+        return content.decode("windows-1252", "replace")
+    return content.decode("utf-8", "replace")
 
 
 def plain_text(page: str) -> str:
@@ -166,15 +206,16 @@ def derived(record: bytes) -> Iterator[tuple]:
         ("source-block-digest", _value(source, "WARC-Block-Digest") or digest(block)),
         ("source-payload-digest", _value(source, "WARC-Payload-Digest") or digest(body)),
     ]
-    yield build("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields).encode())
     kind = _value(http, "Content-Type").lower()
-    if kind.startswith("text/") or "html" in kind:
-        charset = _CHARSET.search(kind)
-        content = decoded_body(http, body)
-        try:
-            page = content.decode(charset[1] if charset else "utf-8", "replace")
-        except LookupError:
-            page = content.decode("utf-8", "replace")
+    readable = kind.startswith("text/") or "html" in kind
+    if readable:
+        content, encoding = decoded_body(http, body)
+        if encoding:
+            readable = False
+            fields.append(("unreadable-encoding", encoding))
+    yield build("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields).encode())
+    if readable:
+        page = decoded_text(content, kind)
         text = plain_text(page) if "html" in kind else page
         yield build("conversion", "text/plain; charset=utf-8", text.encode("utf-8", "replace"))
 

@@ -6,7 +6,7 @@ import gzip
 import random
 import zlib
 
-from epipanel.llm.warc import decoded_body, derivative_records, digest, parse, plain_text, serialise
+from epipanel.llm.warc import decoded_body, decoded_text, derivative_records, digest, parse, plain_text, serialise
 
 PAGE = "<html><head><title>A &amp; B</title><style>p{}</style></head><body><!-- no --><p>One <b>two</b></p>1 < 2<script>x('<p>')</script><br>é</body>"
 
@@ -59,19 +59,44 @@ def test_encoded_bodies_keep_their_text():
     bare = raw.compress(text) + raw.flush()
     fault = len(packed) - 1000
     for encoding, body in (("gzip", packed), ("deflate", zlib.compress(text)), ("deflate", bare), ("gzip", text), ("deflate", text)):
-        assert decoded_body([("Content-Encoding", encoding)], body) == text
-    assert decoded_body([("Content-Encoding", "gzip")], packed + gzip.compress(b"more") + packed + b"\0" * 9) == text + b"more" + text
-    assert decoded_body([("Content-Encoding", "gzip")], packed[:-8] + b"\0" * 8) == text
+        assert decoded_body([("Content-Encoding", encoding)], body) == (text, None)
+    assert decoded_body([("Content-Encoding", "gzip")], packed + gzip.compress(b"more") + packed + b"\0" * 9)[0] == text + b"more" + text
+    assert decoded_body([("Content-Encoding", "gzip")], packed[:-8] + b"\0" * 8)[0] == text
     for body in (packed[:fault], packed[:fault] + b"\xff" * 1000):
-        assert decoded_body([("Content-Encoding", "gzip")], body)[: len(text) - 5000] == text[:-5000]
+        assert decoded_body([("Content-Encoding", "gzip")], body)[0][: len(text) - 5000] == text[:-5000]
+
+
+def test_stacked_and_unknown_encodings(spark):
+    twice = gzip.compress(zlib.compress(PAGE.encode()))
+    assert decoded_body([("Content-Encoding", "deflate"), ("content-encoding", "GZIP")], twice) == (PAGE.encode(), None)
+    assert decoded_body([("Content-Encoding", "br, gzip")], gzip.compress(b"\x1b\x0e\0")) == (b"\x1b\x0e\0", "br")
+    assert decoded_body([("Content-Encoding", "br")], PAGE.encode()) == (PAGE.encode(), None)  # already undone
+    records = [response(1, b"\x1b\x0e\0\xf8", "Content-Type: text/html", "Content-Encoding: br")]
+    (only,) = derivative_records(spark.createDataFrame([(r,) for r in records], "record binary")).collect()
+    assert only.warc_type == "metadata" and b"unreadable-encoding: br\r\n" in only.record
+
+
+def test_character_sets():
+    word = "Ελλάδα"
+    for page, content_type in [
+        (f'<meta charset="iso-8859-7">{word}'.encode("iso-8859-7"), "text/html"),
+        (f"<META http-equiv=x content='text/html; charset=ISO-8859-7'>{word}".encode("iso-8859-7"), "text/html"),
+        (f"<meta charset=latin-1>{word}".encode("iso-8859-7"), 'text/html; charset="iso-8859-7"'),
+        (f"<meta charset=utf-16>{word}".encode(), "text/html"),
+        (word.encode("utf-16"), "text/html; charset=latin-1"),
+        (word.encode(), "text/html; charset=nonsense"),
+        (word.encode() + "é".encode()[:1], "text/plain"),
+    ]:
+        assert word in decoded_text(page, content_type)
+    assert decoded_text("café noir".encode("latin-1"), "text/html") == "café noir"
 
 
 def test_bodies_without_chunks_stay():
     chunked = [("Transfer-Encoding", "chunked")]
     for body in (b"<p>one\r\ntwo", b"plain", b"", b"5\r\nfive lines\r\n"):
-        assert decoded_body(chunked, body) == body
+        assert decoded_body(chunked, body)[0] == body
     for body, text in ((b"0\r\n\r\n", b""), (b"3\r\nabc\r\n2 \r\nde\r\n0\r\n\r\n", b"abcde"), (b"3\r\nabc\r\n9\r\nde", b"abcde")):
-        assert decoded_body(chunked, body) == text
+        assert decoded_body(chunked, body)[0] == text
 
 
 def test_empty_table(spark):
