@@ -14,9 +14,11 @@ Groups are reduced to a winner and a count, never gathered into a list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epipanel.sources.storage import written
+
 #: Groups among which the copies of one text are spread before the last merge.
 SALTS = 16
 
@@ -84,14 +86,32 @@ def duplicate_groups(
     )
 
 
+def repeated_ids(documents: DataFrame, id_col: str) -> DataFrame:
+    """The ids, as ``__again``, that more than one row has."""
+    counts = documents.groupBy(F.col(id_col).alias("__again")).agg(F.count(F.lit(1)).alias("n"))
+    return written(counts.where("n > 1").select("__again"), "repeated_ids")
+
+
 def drop_exact_duplicates(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = SALTS
 ) -> DataFrame:
-    """The rows of ``documents`` that stay, with all their columns."""
-    winners = distinct_texts(documents, id_col, text_col, salts).select(
-        F.col("keep_id").alias("__keep_id")
-    )
-    return documents.join(winners, documents[id_col].eqNullSafe(winners["__keep_id"]), "left_semi")
+    """The rows of ``documents`` that stay, one of each text, with all their columns.
+
+    A row that occurs again stays once. Ids that name several texts keep those
+    for which they were chosen.
+    """
+    found = distinct_texts(documents, id_col, text_col, salts)
+    winners = found.select(F.col("keep_id").alias("__keep_id"), F.col("text_sha256").alias("__digest"))
+    chosen = documents[id_col].eqNullSafe(F.col("__keep_id"))
+    again = repeated_ids(documents, id_col)
+    if again.isEmpty():
+        return documents.join(winners, chosen, "left_semi")
+    repeated = documents[id_col].eqNullSafe(again["__again"])
+    once = documents.join(again, repeated, "left_anti").join(winners, chosen, "left_semi")
+    digest = F.sha2(normalised(F.col(text_col)), 256)
+    same = Window.partitionBy("__keep_id", "__digest").orderBy(F.length(text_col).desc_nulls_last())
+    several = documents.join(again, repeated, "left_semi").join(winners, chosen & (digest == F.col("__digest")))
+    return once.union(several.withColumn("__nth", F.row_number().over(same)).where("__nth = 1").select(*documents.columns))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

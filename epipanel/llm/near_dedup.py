@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.llm.components import connected_components
+from epipanel.llm.exact_dedup import repeated_ids
 from epipanel.llm.shingles import mixed, shingle_set
 from epipanel.sources.storage import written
 
@@ -261,10 +262,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``documents`` that stay, one of each group, with all their columns."""
+    """The rows of ``documents`` that stay, one of each group, with all their columns.
+
+    Of rows that share an id, the one with the longest text stays; rows without
+    an id all stay.
+    """
     found = near_duplicate_groups(documents, words, percent, id_col, text_col)
     dropped = found.where(~F.col("kept")).select(F.col(id_col).alias("__dropped_id"))
-    return documents.join(dropped, documents[id_col] == dropped["__dropped_id"], "left_anti")
+    kept = documents.join(dropped, documents[id_col] == dropped["__dropped_id"], "left_anti")
+    again = repeated_ids(documents, id_col)
+    if again.isEmpty():
+        return kept
+    repeated = kept[id_col] == again["__again"]
+    longest = Window.partitionBy(id_col).orderBy(F.length(text_col).desc_nulls_last(), text_col)
+    firsts = kept.join(again, repeated, "left_semi").withColumn("__nth", F.row_number().over(longest)).where("__nth = 1")
+    return kept.join(again, repeated, "left_anti").union(firsts.drop("__nth"))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

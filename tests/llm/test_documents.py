@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from epipanel.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
-from epipanel.llm.near_dedup import near_duplicate_groups
+from epipanel.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from epipanel.llm.packing import load_tokenizer, pack, read_vocabulary, token_ids
 from epipanel.llm.quality_classifier import classify
 
@@ -59,6 +59,15 @@ def test_near_copies(spark, rows):
     assert {r[0]: tuple(r)[1:4] for r in found} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_repeated_rows_stay_once(spark):
+    long = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, long, "a"), (1, long, "a"), (2, long, "b"), (3, "other text", "c"), (3, "other  text", "c"), (3, long + " ", "c"), (4, None, "d"), (4, None, "d"), (None, "no id", "e")]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    kept = lambda found: sorted(map(tuple, found.collect()), key=str)
+    assert kept(drop_exact_duplicates(documents)) == sorted([rows[4], rows[5], rows[6], rows[8]], key=str)
+    assert kept(drop_near_duplicates(documents)) == sorted([rows[0], rows[6], rows[8]], key=str)
+
+
 def test_packing_is_whole_and_gapless(spark, rows):
     from tokenizers import Tokenizer
 
