@@ -30,7 +30,7 @@ from epipanel.sources.storage import written
 KINDS = ("email", "ip", "card", "phone")
 #: Regions from which the field learns at most.
 EXAMPLES = 600
-#: Digits that a region of numbers needs to be searched.
+#: Digits that a region of numbers needs to be searched, unless it has four short numbers between points.
 REGION_DIGITS = 7
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -39,6 +39,8 @@ _LOOSE_AT = re.compile(r"\x20?[(\[](?:at|AT)[)\]]\x20?")
 _LOOSE_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:(?:\.|\x20?[(\[](?:dot|DOT)[)\]]\x20?)[A-Za-z0-9-]+)+")
 _NUMBERS = re.compile(r"[0-9][0-9\x20.-]*")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+_FOUR_NUMBERS = re.compile(r"[0-9]{1,3}(?:\x20?\.\x20?[0-9]{1,3}){3}")
+_SPACED_IP = r"[0-9]{1,3}(\x20\.\x20[0-9]{1,3}){3}"
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _REGION = re.compile(r"[+(]?[0-9][0-9\x20().+-]*")
@@ -90,7 +92,7 @@ def strict_matches(text: str) -> list[Found]:
 def regions(text: str) -> Iterator[tuple[int, int]]:
     """Stretches that could hold personal data in a looser form."""
     for m in _REGION.finditer(text):
-        if m.end() - m.start() >= REGION_DIGITS and len(_NOT_DIGITS.sub("", m[0])) >= REGION_DIGITS:
+        if m.end() - m.start() >= REGION_DIGITS and (len(_NOT_DIGITS.sub("", m[0])) >= REGION_DIGITS or _FOUR_NUMBERS.search(m[0])):
             yield m.span()
     yield from _mails(text, _LOOSE_AT, _LOOSE_DOMAIN)
     yield from _mails(text, _AT, _DOMAIN)
@@ -113,7 +115,7 @@ def features(span: str, before: str, whole_region: bool) -> tuple[str, ...]:
     named = [f"numbers {whole}", f"before {before}"]
     if whole:
         named += [f"parts {len(parts)}", f"signs {signs}", f"digits {len(digits)}", f"lengths {'-'.join(str(len(p)) for p in parts)}", f"plus {span[0] == '+'} {len(digits) // 3}"]
-        named.append(f"octets {len(parts) == 4 and signs == '.' and _octets(parts)}")
+        named.append(f"octets {len(parts) == 4 and signs.strip() == '.' and _octets(parts)}")
         named.append(f"luhn {13 <= len(digits) <= 19 and luhn(digits)}")
     else:
         named.append(f"at {'@' in span or bool(_LOOSE_AT.search(span))} {bool(_LOOSE_DOMAIN.fullmatch(parts[-1]) or '.' in span or '(dot)' in span)} {whole_region}")
@@ -164,6 +166,8 @@ def loosened(region: str) -> str:
     if "@" in region:
         name, _, host = region.partition("@")
         return f"{name} (at) {host.replace('.', ' (dot) ')}"
+    if _IP.search(region):
+        return region.replace(".", " . ")
     return region.replace("+", "", 1)
 
 
@@ -174,8 +178,9 @@ def learn(scanned: DataFrame, examples: int = EXAMPLES) -> dict[str, list[float]
     no weights, and then nothing is added to the strict matches.
     """
     rows = scanned.select((F.size("matches") > 0).alias("hit"), F.explode("regions").alias("r")).select("hit", "r.region", "r.before")
-    # strict patterns can't label an address with "(at)", so it would teach that there is none
-    short = rows.where((F.length("region") <= 80) & ~F.col("region").rlike(_LOOSE_AT.pattern))
+    # strict patterns can't label an address with "(at)" or " . ", so it would teach that there is none
+    loose = F.col("region").rlike(_LOOSE_AT.pattern) | F.col("region").rlike(_SPACED_IP)
+    short = rows.where((F.length("region") <= 80) & ~loose)
     drawn = []
     for hit in (True, False):
         drawn += short.where(F.col("hit") == hit).orderBy(F.xxhash64("region"), "before").limit(examples // 2).collect()

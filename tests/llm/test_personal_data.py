@@ -50,6 +50,17 @@ def test_looser_forms_are_added(spark):
     assert sum(found[i].n_added for i in range(400)) == 0
 
 
+def test_short_numbers_between_points(spark):
+    draw = random.Random(9)
+    octets = lambda: ".".join(str(draw.randint(0, 255)) for _ in range(4))
+    rows = [(i, f"host {octets()} was down, call +49 30 {draw.randint(10**6, 10**7 - 1)}") for i in range(200)]
+    rows += [(i, f"steps 1. 2. 3. and {draw.randint(1, 99)}. of {draw.randint(10**6, 10**7)}") for i in range(200, 400)]
+    rows += [(1000, "host 10 . 0 . 0 . 1 was down"), (1001, "pages 3, 4, 5, 6 and 3. 4.")]
+    found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1000].spans == "ip:5:19"
+    assert sum(r.n_added for i, r in found.items() if i != 1000) == 0
+
+
 def test_long_addresses_are_found_whole(spark):
     draw = random.Random(8)
     rows = [(i, f"call +49 30 {draw.randint(10**6, 10**7 - 1)} or write user{i}@mail.site.example today") for i in range(200)]
