@@ -13,10 +13,11 @@ A bucket can hold a large family, so its pairs are never enumerated. First every
 document is compared with a few documents drawn from its buckets, which joins
 most of a family of edited copies into one group. A bucket that still holds
 several groups may be a family of another kind: pages that share much of their
-text but too little to be linked. Of its documents, only those are paired that
-share one of their rarest shingles. Documents that differ in all of these can't
-be similar enough, so no link is lost, and what such pages have in common isn't
-among them.
+text but too little to be linked. Documents that differ in all of their rarest
+shingles can't be similar enough, and what such pages have in common isn't among
+these. So only documents with a rare shingle that occurs in several groups go on.
+Their pairs from two groups are verified, the likely ones first. What these join
+need not be compared again, and no link that would join two groups is lost.
 """
 
 from __future__ import annotations
@@ -177,32 +178,40 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     return salted.select("id", "shingle", "n", (nth + own <= may_lack + 1).alias("rare")).where("rare").drop("rare")
 
 
-def _crossing_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of documents from two groups that may be similar enough.
+def _crossing_pairs(
+    members: DataFrame, groups: DataFrame, rare: DataFrame, cards: DataFrame, percent: int, slack: float
+) -> DataFrame:
+    """All pairs of a bucket that lie in two groups and may be similar enough.
+
+    Both have a rare shingle that occurs in several groups, and their signatures
+    agree. ``slack`` is by how many standard deviations these may fall below the
+    wanted similarity.
 
-    They share a rare shingle, and their signatures agree. One side of the join
-    leaves out the largest group that has the shingle, so the members of a family
-    that has already come together are not paired with each other.
+    One side of the join leaves out each bucket's largest group, so the members
+    of a family that has already come together are not paired with each other.
     """
-    crowded = _in_several_groups(members.join(groups, "id"), "bucket").select("id").distinct()
-    rare = written(_rarest_shingles(sets.join(crowded, "id", "left_semi"), percent), "near_rare_shingles")
-    every = _in_several_groups(rare.join(groups, "id"), "shingle")
+    likely = _in_several_groups(rare.join(groups, "id"), "shingle").select("id").distinct()
+    every = _in_several_groups(members.join(likely, "id").join(groups, "id"), "bucket").join(cards, "id")
     few = every.where("group <> largest").drop("part").withColumn("part", _every_part("n"))
-    side = lambda rows, name: rows.select("shingle", "part", F.col("id").alias(name), F.col("group").alias(f"group_{name}"), "largest")
-    apart = F.expr("group_a <> group_b and (group_b = largest or a < b)")
-    pairs = side(few, "a").join(side(every, "b").drop("largest"), ["shingle", "part"]).where(apart)
-    pairs = pairs.select("a", "b", "group_a", "group_b").distinct()
-
-    cards = sets.select("id", F.size("shingles").alias("size"), "bits")
-    for name in ("a", "b"):
-        pairs = pairs.join(cards.toDF(name, f"size_{name}", f"bits_{name}"), name)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        columns = ("id", "group", "size", "bands", "bits")
+        return rows.select("bucket", "part", "band", "largest", *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
     share = (1 + percent / 100) / 2  # of equal bits, as other minima agree on every second bit
-    most = SIGNATURE_BITS * (1 - share) + DEVIATIONS * (SIGNATURE_BITS * share * (1 - share)) ** 0.5
+    most = SIGNATURE_BITS * (1 - share) + slack * (SIGNATURE_BITS * share * (1 - share)) ** 0.5
     unequal = F.aggregate(
         F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
     )
-    alike = F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)") & (unequal <= most)
-    return pairs.where(alike).select("a", "b", "group_a", "group_b")
+    met_before = F.expr("arrays_overlap(slice(bands_a, 1, band), slice(bands_b, 1, band))")
+    wanted = (
+        F.expr("group_a <> group_b and (group_b = largest or id_a < id_b)")
+        & F.expr(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+        & ~met_before
+        & (unequal <= most)
+    )
+    pairs = side(few, "a").join(side(every, "b").drop("band", "largest"), ["bucket", "part"])
+    return pairs.where(wanted).selectExpr("id_a as a", "id_b as b", "group_a", "group_b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -239,14 +248,19 @@ def near_duplicate_groups(
     sets = written(full_sets(texts.join(candidates, "id", "left_semi"), words), "near_sets")
 
     groups = candidates.select("id", F.col("id").alias("group"))
-    for masks in [*_MASKS, None]:
-        if masks:
-            pairs = _drawn_pairs(members, groups, masks)
-        else:
-            pairs = _crossing_pairs(members, groups, sets, percent)
-        joined = connected_components(_confirmed(pairs, sets, percent))
-        merged = groups.join(joined.toDF("group", "component"), "group", "left")
-        groups = written(merged.select("id", F.coalesce("component", "group").alias("group")), "near_groups")
+
+    def merged(pairs: DataFrame) -> DataFrame:
+        joined = connected_components(_confirmed(pairs, sets, percent)).toDF("group", "component")
+        placed = groups.join(joined, "group", "left").select("id", F.coalesce("component", "group").alias("group"))
+        return written(placed, "near_groups")
+
+    for masks in _MASKS:
+        groups = merged(_drawn_pairs(members, groups, masks))
+    crowded = _in_several_groups(members.join(groups, "id"), "bucket").select("id").distinct()
+    rare = written(_rarest_shingles(sets.join(crowded, "id", "left_semi"), percent), "near_rare_shingles")
+    cards = sets.select("id", F.size("shingles").alias("size"), "bits").join(known.select("id", "bands"), "id")
+    for slack in (0.0, DEVIATIONS):
+        groups = merged(_crossing_pairs(members, groups, rare, cards, percent, slack))
 
     sets_in_groups = leaders.join(groups, "id").select("n_shingles", "fingerprint", "group")
     alone = leaders.join(groups, "id", "left_anti").select("n_shingles", "fingerprint", F.col("id").alias("group"))
