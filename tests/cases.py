@@ -1,10 +1,12 @@
 """Every job with a reference SQL statement, for the comparison tests."""
 
 from epipanel.plans import (
+    cube,
     curated,
     days,
     death_trends,
     density,
+    history,
     infection,
     listings,
     milestones,
@@ -12,6 +14,8 @@ from epipanel.plans import (
     products,
     quality,
     risk,
+    rollout,
+    spells,
     stored,
     stringency,
     trends,
@@ -104,6 +108,10 @@ WITH_SQL = {
     "tightening_effect": (days.tightening_effect, days.TIGHTENING_EFFECT_SQL),
     "weekly_death_growth": (death_trends.weekly_death_growth, death_trends.WEEKLY_DEATH_GROWTH_SQL),
     "case_to_death_lag": (death_trends.case_to_death_lag, death_trends.CASE_TO_DEATH_LAG_SQL),
+    "strict_spells": (spells.strict_spells, spells.STRICT_SPELLS_SQL),
+    "time_to_first_dose": (rollout.time_to_first_dose, rollout.TIME_TO_FIRST_DOSE_SQL),
+    "cases_cube": (cube.cases_cube, cube.CASES_CUBE_SQL),
+    "deaths_as_known": (history.deaths_as_known, history.DEATHS_AS_KNOWN_SQL),
     "vaccine_product_reach": (products.vaccine_product_reach, products.VACCINE_PRODUCT_REACH_SQL),
     "ingest_death_reports": (stored.ingest_death_reports, TYPED_DEATHS_SQL),
     "ingest_vaccination_reports": (stored.ingest_vaccination_reports, TYPED_VACCINATIONS_SQL),

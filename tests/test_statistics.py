@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epipanel.operators.panel import location_day_panel
-from epipanel.operators.ranking import with_average_rank
+from epipanel.operators.ranking import bucketed, with_average_rank
 from epipanel.plans import infection, quality, risk, stringency
 from epipanel.plans.density import country_density_infection
 from epipanel.sources.tables import read_death_reports, typed_deaths, typed_vaccinations
@@ -102,6 +102,15 @@ def test_average_rank_matches_pandas(spark):
             assert got[i] == pytest.approx(e)
 
 
+def test_an_outlier_does_not_crowd_a_bucket(spark):
+    values = [float(i) for i in range(20_000)] + [1e12]
+    table = spark.createDataFrame([(v,) for v in values], "v double")
+    sizes = [r["count"] for r in bucketed(table, "v", "bucket").groupBy("bucket").count().collect()]
+    assert max(sizes) < 0.02 * len(values)
+    ranks = with_average_rank(table, "v", "r").toPandas()
+    assert (ranks["r"] == ranks["v"].rank()).all()
+
+
 def test_spearman_matches_pandas(spark, sf001):
     per_loc = risk.rollout_by_country(_per_location(spark, sf001)).toPandas()
     per_loc = per_loc.dropna(subset=["cardio_death_rate"])
