@@ -20,11 +20,13 @@ from epipanel.functions.measures import is_aggregate, is_country, is_exactly_wor
 from epipanel.operators.panel import location_day_panel, panel_with_running_doses
 from epipanel.operators.quality import count_rejects, repeated_keys
 from epipanel.plans import (
+    cube,
     curated,
     days,
     death_trends,
     density,
     forecast,
+    history,
     infection,
     listings,
     milestones,
@@ -32,9 +34,12 @@ from epipanel.plans import (
     products,
     quality,
     risk,
+    rollout,
+    spells,
     stringency,
     trends,
     vaccination,
+    waves,
 )
 from epipanel.plans.sql import PANEL_SQL
 from epipanel.plans.views import RUNNING_DOSES_VIEW, create_views
@@ -248,6 +253,9 @@ DELIVERY_ANALYSES: dict[str, Analysis] = {
     "vaccine_product_reach": products.vaccine_product_reach,
     "weekly_death_growth": death_trends.weekly_death_growth,
     "case_to_death_lag": death_trends.case_to_death_lag,
+    "deaths_as_known": history.deaths_as_known,
+    "time_to_first_dose": rollout.time_to_first_dose,
+    "cases_cube": cube.cases_cube,
 }
 
 # Analyses of the report tables alone, run on the stored typed tables.
@@ -288,6 +296,8 @@ TABLE_ANALYSES: dict[str, Analysis] = {
     "lockdown_reaction_time": days.lockdown_reaction_time,
     "tightening_effect": days.tightening_effect,
     "case_forecast": forecast.case_forecast,
+    "strict_spells": spells.strict_spells,
+    "outbreak_waves": waves.outbreak_waves,
     "people_vaccinated_share": trends.people_vaccinated_share,
 }
 
