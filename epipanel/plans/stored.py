@@ -20,6 +20,8 @@ from epipanel.functions.measures import is_aggregate, is_country, is_exactly_wor
 from epipanel.operators.panel import location_day_panel, panel_with_running_doses
 from epipanel.operators.quality import count_rejects, repeated_keys
 from epipanel.plans import (
+    alike,
+    corrections,
     cube,
     curated,
     days,
@@ -298,6 +300,8 @@ TABLE_ANALYSES: dict[str, Analysis] = {
     "case_forecast": forecast.case_forecast,
     "strict_spells": spells.strict_spells,
     "outbreak_waves": waves.outbreak_waves,
+    "similar_outbreaks": alike.similar_outbreaks,
+    "corrected_daily_counts": corrections.corrected_daily_counts,
     "people_vaccinated_share": trends.people_vaccinated_share,
 }
 

@@ -1,6 +1,7 @@
 """Every job with a reference SQL statement, for the comparison tests."""
 
 from epipanel.plans import (
+    corrections,
     cube,
     curated,
     days,
@@ -22,6 +23,7 @@ from epipanel.plans import (
     vaccination,
 )
 from epipanel.plans.sql import TYPED_DEATHS_SQL, TYPED_VACCINATIONS_SQL
+from epipanel.streaming import alerts
 from epipanel.streaming import jobs as streams
 
 WITH_SQL = {
@@ -111,6 +113,7 @@ WITH_SQL = {
     "strict_spells": (spells.strict_spells, spells.STRICT_SPELLS_SQL),
     "time_to_first_dose": (rollout.time_to_first_dose, rollout.TIME_TO_FIRST_DOSE_SQL),
     "cases_cube": (cube.cases_cube, cube.CASES_CUBE_SQL),
+    "corrected_daily_counts": (corrections.corrected_daily_counts, corrections.CORRECTED_DAILY_COUNTS_SQL),
     "deaths_as_known": (history.deaths_as_known, history.DEATHS_AS_KNOWN_SQL),
     "vaccine_product_reach": (products.vaccine_product_reach, products.VACCINE_PRODUCT_REACH_SQL),
     "ingest_death_reports": (stored.ingest_death_reports, TYPED_DEATHS_SQL),
@@ -123,6 +126,7 @@ WITH_SQL = {
     "running_doses_stream": (streams.running_doses_stream, streams.RUNNING_DOSES_STREAM_SQL),
     "milestone_dates_stream": (streams.milestone_dates_stream, streams.MILESTONE_DATES_STREAM_SQL),
     "global_daily_totals_stream": (streams.global_daily_totals_stream, mortality.GLOBAL_DAILY_TOTALS_SQL),
+    "surge_alerts_stream": (alerts.surge_alerts_stream, alerts.SURGE_ALERTS_STREAM_SQL),
     "death_trends_stream": (streams.death_trends_stream, streams.DEATH_TRENDS_STREAM_SQL),
     "stringency_day_counts_stream": (
         streams.stringency_day_counts_stream,
