@@ -106,8 +106,8 @@ def read_surge_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The alerts that stand now."""
     alerts = KeyedLog(output_dir, ALERT_KEYS).current(spark).where("raised").drop("raised")
     # The location with the latest row of all has the latest silence prepared.
-    latest = alerts.where("kind = 'silent'").agg(F.date_sub(F.max("date"), SILENT_DAYS).alias("latest_day"))
-    return alerts.join(F.broadcast(latest), F.col("date") <= F.col("latest_day")).drop("latest_day")
+    last_silence = alerts.where("kind = 'silent'").agg(F.max("date")).first()[0]
+    return alerts.where(F.date_add("date", SILENT_DAYS) <= F.lit(last_silence).cast("date"))
 
 
 def surge_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
