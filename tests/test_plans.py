@@ -4,9 +4,11 @@ broadcast."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from epipanel.plans import density, infection, mortality, risk, stringency, vaccination
+from epipanel.plans import density, infection, mortality, risk, stored, stringency, vaccination
 from tests.cases import WITH_SQL
 
 
@@ -58,3 +60,15 @@ def test_top_k_uses_take_ordered(spark, sf001):
 def test_typed_counts_aggregate_with_hash(spark, sf001):
     text = plan(mortality.peak_deaths_by_region(spark, sf001))
     assert "HashAggregate" in text
+
+
+def test_doses_of_other_locations_are_left_out_before_the_shuffle(spark, sf001):
+    for job in (vaccination.running_doses, vaccination.daily_dose_coverage, vaccination.peak_dose_coverage):
+        assert re.search("BroadcastHashJoin .*LeftSemi, BuildRight", plan(job(spark, sf001))), job.__name__
+
+
+def test_the_panel_is_stored_as_joined(spark, sf001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(stored, "store_table", lambda df, name, path: seen.append(plan(df)))
+    stored.store_panel(spark, *vaccination._tables(spark, sf001))
+    assert len(seen) == 1 and "rangepartitioning" not in seen[0]
