@@ -63,7 +63,8 @@ def test_typed_counts_aggregate_with_hash(spark, sf001):
 
 
 def test_doses_of_other_locations_are_left_out_before_the_shuffle(spark, sf001):
-    for job in (vaccination.running_doses, vaccination.daily_dose_coverage, vaccination.peak_dose_coverage):
+    jobs = (vaccination.running_doses, vaccination.daily_dose_coverage, vaccination.peak_dose_coverage, stored.running_doses_from_view)
+    for job in jobs:
         assert re.search("BroadcastHashJoin .*LeftSemi, BuildRight", plan(job(spark, sf001))), job.__name__
 
 
