@@ -5,6 +5,8 @@ smallest node in reach. Alternating the two forms shrinks every component to a
 single star around its smallest node in a logarithmic number of rounds. Steps
 are joins and minimum aggregations on edges, so a node with millions of
 neighbours is combined on each task first and its join partition can be split.
+The rounds end as soon as all edges form such stars, as each costs several
+shuffles however few edges there are.
 """
 
 from __future__ import annotations
@@ -23,24 +25,25 @@ def _large_star(edges: DataFrame) -> DataFrame:
         both.join(smallest, "node")
         .where(F.col("parent") > F.col("node"))
         .select(F.col("parent").alias("node"), F.col("centre").alias("parent"))
-        .distinct()
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("parent").alias("centre"))
-    moved = edges.join(smallest, "node").select(F.col("parent").alias("node"), F.col("centre").alias("parent"))
-    own = smallest.select("node", F.col("centre").alias("parent"))
-    return moved.union(own).where("node <> parent").distinct()
+    return (
+        edges.join(smallest, "node")
+        .select(F.explode(F.array("node", "parent")).alias("node"), F.col("centre").alias("parent"))
+        .where("node <> parent")
+        .distinct()
+    )
 
 
-def _mark(edges: DataFrame) -> tuple:
-    return tuple(
-        edges.agg(
-            F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "parent")), F.sum(F.hash("node", "parent").cast("long"))
-        ).first()
-    )
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node has one parent, and no parent has one itself."""
+    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "id"))
+    parents = ends.groupBy("id").agg(F.sum(1 - F.col("is_parent")).alias("parents"), F.max("is_parent").alias("is_parent"))
+    return parents.where("parents + is_parent > 1").agg(F.count(F.lit(1))).first()[0] == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -52,10 +55,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))
     edges = written(edges.where(f"`{a}` <> `{b}`").distinct(), "component_edges")
-    mark = _mark(edges)
-    while mark[0]:
+    while not _are_stars(edges):
         edges = written(_small_star(_large_star(edges)), "component_edges")
-        before, mark = mark, _mark(edges)
-        if before == mark:
-            break
     return edges.select("node", F.col("parent").alias("component"))
