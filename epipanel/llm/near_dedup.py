@@ -18,6 +18,10 @@ shingles can't be similar enough, and what such pages have in common isn't among
 these. So only documents with a rare shingle that occurs in several groups go on.
 Their pairs from two groups are verified, the likely ones first. What these join
 need not be compared again, and no link that would join two groups is lost.
+
+Each of these passes is a chain of shuffles, which cost time and memory for
+planning and scheduling however few rows they move. So all partners are drawn
+in one pass.
 """
 
 from __future__ import annotations
@@ -39,7 +43,7 @@ BANDS, ROWS = 24, 5
 SIGNATURE_BITS = 1024
 #: Standard deviations that a signature may fall below the wanted similarity.
 DEVIATIONS = 4.5
-#: Rounds of comparing with drawn documents, and documents drawn in each.
+#: How often large buckets are dealt into parts, and documents drawn from each part.
 ROUNDS, DRAWS = 3, 3
 #: Rows of one bucket or shingle that are joined in one place; more are split.
 TOGETHER = 256
@@ -117,31 +121,32 @@ def _parts(n: str) -> Column:
     return F.ceil(F.col(n) / TOGETHER).cast("int")
 
 
-def _part(n: str, *seed: int) -> Column:
-    """The part of the row with this ``id``, another one for each seed."""
-    return F.pmod(F.xxhash64("id", *map(F.lit, seed)), _parts(n)).cast("int")
+def _part(n: str, *seed: str) -> Column:
+    """The part of the row with this ``id``, another one for each value of the ``seed`` columns."""
+    return F.pmod(F.xxhash64("id", *seed), _parts(n)).cast("int")
 
 
 def _every_part(n: str) -> Column:
     return F.explode(F.sequence(F.lit(0), _parts(n) - 1))
 
 
-def _drawn_pairs(members: DataFrame, groups: DataFrame, masks: list[int]) -> DataFrame:
-    """Each document with a few documents of its buckets, where these lie in other groups.
+def _drawn_pairs(members: DataFrame) -> DataFrame:
+    """Each document with a few other documents of its buckets.
 
-    Large buckets are split anew for each draw, so that no document is everyone's partner.
+    Large buckets are split anew for each deal, so that no document is everyone's partner.
     """
-    dealt = members.withColumn("part", _part("n", masks[0]))
-    draws = [F.min(F.col("id").bitwiseXOR(F.lit(m))).alias(f"draw{i}") for i, m in enumerate(masks)]
-    drawn = dealt.groupBy("bucket", "part").agg(*draws)
-    best = dealt.join(drawn, ["bucket", "part"]).groupBy("id").agg(*[F.min(f"draw{i}").alias(f"draw{i}") for i in range(len(masks))])
-    partners = F.array_distinct(F.array(*[F.col(f"draw{i}").bitwiseXOR(F.lit(m)) for i, m in enumerate(masks)]))
-    return (
-        best.select(F.col("id").alias("a"), F.explode(partners).alias("b"))
-        .join(groups.toDF("a", "group_a"), "a")
-        .join(groups.toDF("b", "group_b"), "b")
-        .where("group_a <> group_b")
-    )
+    dealt = members.select("bucket", "id", "n", F.explode(F.sequence(F.lit(0), F.lit(ROUNDS - 1))).alias("deal"))
+    dealt = dealt.select("bucket", "id", "deal", _part("n", "deal").alias("part"))
+    masks = [F.array(*[F.lit(deal[i]) for deal in _MASKS])[F.col("deal")] for i in range(DRAWS)]
+    draws = [F.min(F.col("id").bitwiseXOR(mask)).alias(f"draw{i}") for i, mask in enumerate(masks)]
+    drawn = dealt.groupBy("bucket", "deal", "part").agg(*draws)
+    best = [
+        F.min(F.when(F.col("deal") == deal, F.col(f"draw{i}"))).bitwiseXOR(F.lit(mask))
+        for deal, of_deal in enumerate(_MASKS)
+        for i, mask in enumerate(of_deal)
+    ]
+    partners = dealt.join(drawn, ["bucket", "deal", "part"]).groupBy("id").agg(F.array_distinct(F.array(*best)).alias("partners"))
+    return partners.select(F.col("id").alias("a"), F.explode("partners").alias("b")).where("a <> b")
 
 
 def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
@@ -215,16 +220,22 @@ def _crossing_pairs(
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The groups of the pairs whose full shingle sets are similar enough."""
+    """The pairs whose full shingle sets are similar enough."""
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
         .where(100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both))
-        .select("group_a", "group_b")
+        .drop("shingles_a", "shingles_b")
     )
 
 
+def _placed(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """``groups`` with the component of each group, where it has one, in place of the group."""
+    joined = groups.join(components.toDF("group", "component"), "group", "left")
+    return written(joined.select("id", F.coalesce("component", "group").alias("group")), "near_groups")
+
+
 def near_duplicate_groups(
     documents: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -247,25 +258,20 @@ def near_duplicate_groups(
     candidates = members.select("id").distinct()
     sets = written(full_sets(texts.join(candidates, "id", "left_semi"), words), "near_sets")
 
-    groups = candidates.select("id", F.col("id").alias("group"))
-
-    def merged(pairs: DataFrame) -> DataFrame:
-        joined = connected_components(_confirmed(pairs, sets, percent)).toDF("group", "component")
-        placed = groups.join(joined, "group", "left").select("id", F.coalesce("component", "group").alias("group"))
-        return written(placed, "near_groups")
+    families = connected_components(_confirmed(_drawn_pairs(members), sets, percent).select("a", "b"))
+    groups = _placed(candidates.withColumn("group", F.col("id")), families)
 
-    for masks in _MASKS:
-        groups = merged(_drawn_pairs(members, groups, masks))
     crowded = _in_several_groups(members.join(groups, "id"), "bucket").select("id").distinct()
     rare = written(_rarest_shingles(sets.join(crowded, "id", "left_semi"), percent), "near_rare_shingles")
     cards = sets.select("id", F.size("shingles").alias("size"), "bits").join(known.select("id", "bands"), "id")
     for slack in (0.0, DEVIATIONS):
-        groups = merged(_crossing_pairs(members, groups, rare, cards, percent, slack))
+        links = _confirmed(_crossing_pairs(members, groups, rare, cards, percent, slack), sets, percent)
+        joined = connected_components(links.select("group_a", "group_b"))
+        groups = _placed(groups, joined)
 
-    sets_in_groups = leaders.join(groups, "id").select("n_shingles", "fingerprint", "group")
-    alone = leaders.join(groups, "id", "left_anti").select("n_shingles", "fingerprint", F.col("id").alias("group"))
+    placed = leaders.join(groups, "id", "left").select("n_shingles", "fingerprint", F.coalesce("group", "id").alias("group"))
     component = F.coalesce("group", "id")
-    return known.join(sets_in_groups.union(alone), ["n_shingles", "fingerprint"], "left").select(
+    return known.join(placed, ["n_shingles", "fingerprint"], "left").select(
         F.col("id").alias(id_col),
         "n_shingles",
         component.alias("component_id"),

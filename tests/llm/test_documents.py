@@ -108,6 +108,20 @@ def test_boilerplate_and_copies_in_split_buckets(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == {i: i if i < 60 else (i - 60) // 4 for i, *_ in rows}
 
 
+def test_near_copies_take_few_jobs(spark):
+    draw = random.Random(5)
+    page = [f"u{draw.randrange(10**9)}" for _ in range(100)]
+    rows = [(i, " ".join(page[:i] + [f"edit{i}"] + page[i + 1 :]), "made up") for i in range(100)]
+    context = spark.sparkContext
+    context.setJobGroup("near copies", "counted by the test")
+    try:
+        found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), words=3, percent=85).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert {r.component_id for r in found} == {0}
+    assert len(context.statusTracker().getJobIdsForGroup("near copies")) < 100
+
+
 def test_quality_on_held_out_documents(spark):
     draw = random.Random(1)
     good = lambda: " ".join(draw.choices(["the", "river", "was", "calm,", "and", "people", "walked.", "Later"], k=60))
